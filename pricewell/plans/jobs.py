@@ -403,3 +403,85 @@ def quality_report(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEF
         Q.freshness_row(Q.source_freshness(raw, now)),
     ]
     return Q.union_all(rows)
+
+
+# ---------------------------------------------------------------------------
+# Report audit, graded answers, published reports and pages
+# ---------------------------------------------------------------------------
+
+def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    return audit.text_normalize(read_table(spark, data_dir, "report_drafts"))
+
+
+def evidence_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    return audit.evidence_extract(read_table(spark, data_dir, "report_evidence"))
+
+
+def claims_check_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    return audit.claims_check_dates(read_table(spark, data_dir, "report_drafts"),
+                                    read_table(spark, data_dir, "report_evidence"))
+
+
+def claims_check_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    return audit.claims_check_numbers(read_table(spark, data_dir, "report_drafts"),
+                                      read_table(spark, data_dir, "report_evidence"))
+
+
+def claim_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    return audit.claim_failures(read_table(spark, data_dir, "report_drafts"),
+                                read_table(spark, data_dir, "report_evidence"))
+
+
+def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    drafts = read_table(spark, data_dir, "report_drafts")
+    failures = audit.claim_failures(drafts, read_table(spark, data_dir, "report_evidence"))
+    return audit.publication_gate(drafts, failures, read_table(spark, data_dir, "claim_verdicts"))
+
+
+def answers_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    graded = audit.answers_grade(read_table(spark, data_dir, "eval_answers"),
+                                 read_table(spark, data_dir, "eval_cases"))
+    return graded.drop("match")
+
+
+def eval_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    cases = read_table(spark, data_dir, "eval_cases")
+    graded = audit.answers_grade(read_table(spark, data_dir, "eval_answers"), cases)
+    return audit.eval_scoreboard(graded, cases)
+
+
+def report_latest(spark: SparkSession, data_dir: str, target: str = "offline") -> DataFrame:
+    from pricewell.operators import audit
+    return audit.report_latest(read_table(spark, data_dir, "report_files"), target)
+
+
+def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import audit
+    return audit.page_metadata(read_table(spark, data_dir, "pages"))
+
+
+# ---------------------------------------------------------------------------
+# Run logs and traces
+# ---------------------------------------------------------------------------
+
+def run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import runlogs
+    return runlogs.run_failures(read_table(spark, data_dir, "run_artifacts"))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import runlogs
+    return runlogs.run_summary(read_table(spark, data_dir, "run_artifacts"))
+
+
+def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import runlogs
+    return runlogs.trace_summary(read_table(spark, data_dir, "trace_events"))
