@@ -485,3 +485,62 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricewell.operators import runlogs
     return runlogs.trace_summary(read_table(spark, data_dir, "trace_events"))
+
+
+# ---------------------------------------------------------------------------
+# Nightly build and table reports
+# ---------------------------------------------------------------------------
+
+def marts_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the nightly build over the raw loads and report each node."""
+    from pricewell.plans import nightly
+    out = out_dir or new_work_dir(spark, "build")
+    return nightly.marts_refresh(spark, loads(spark, data_dir), instruments(spark, data_dir), out)
+
+
+def built_tables(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, DataFrame]]:
+    """The source tables and the tables the nightly build derives from them."""
+    raw = loads(spark, data_dir)
+    inst = instruments(spark, data_dir)
+    st = P.prices_stage(raw)
+    rets = S.daily_returns(st)
+    mv = M.movers(S.latest_snapshot(rets), inst)
+    return {
+        "price_loads": ("source", raw),
+        "instruments": ("source", inst),
+        "staged": ("table", st),
+        "fact": ("table", P.price_fact(st)),
+        "returns": ("table", rets),
+        "movers": ("table", mv),
+        "momentum": ("table", M.momentum(rets, inst)),
+        "portfolio_bias": ("table", M.portfolio_bias(rets, inst)),
+        "sector_overview": ("table", M.sector_overview(mv)),
+    }
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.plans import nightly
+    return nightly.table_profile(built_tables(spark, data_dir))
+
+
+def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.plans import nightly
+    inst = instruments(spark, data_dir)
+    st = staged(spark, data_dir)
+    rets = S.daily_returns(st)
+    mv = M.movers(S.latest_snapshot(rets), inst)
+    return nightly.headline_metrics(st, mv, M.momentum(rets, inst), M.portfolio_bias(rets, inst),
+                                    M.sector_overview(mv), inst)
+
+
+DEFAULT_ADHOC_SQL = """
+select ticker, count(*) as n_loads, min(trade_date) as first_date, max(trade_date) as last_date
+from price_loads group by ticker order by n_loads desc, ticker
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, limit: int = 50) -> DataFrame:
+    """A user's SELECT over the source and built tables, capped at ``limit`` rows."""
+    from pricewell.plans import nightly
+    tables = {name: df for name, (_, df) in built_tables(spark, data_dir).items()}
+    return nightly.adhoc_sql(spark, tables, sql, limit)
