@@ -3,6 +3,7 @@ Spark expressions, so they run inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from functools import lru_cache
@@ -54,17 +55,13 @@ def round_half_up(c: Column, places: int) -> Column:
 def _unicode_digit_tables() -> tuple[str, str]:
     """Every Unicode decimal digit that is not ASCII, and its ASCII value.
 
-    Built from the Unicode database by rule, so that numbers written in any
-    script's digits convert to the same value Python's float() gives.
+    Built from the Unicode database by rule (category Nd), so that numbers
+    written in any script's digits convert to the value Python's float() gives.
     """
-    src, dst = [], []
-    for cp in range(0x80, sys.maxunicode + 1):
-        ch = chr(cp)
-        value = unicodedata.decimal(ch, None)
-        if value is not None:
-            src.append(ch)
-            dst.append(str(value))
-    return "".join(src), "".join(dst)
+    every = "".join(map(chr, range(0x80, sys.maxunicode + 1)))
+    src = "".join(re.findall(r"\d", every))
+    dst = "".join(str(unicodedata.decimal(ch)) for ch in src)
+    return src, dst
 
 
 def ascii_digits(c: Column) -> Column:
