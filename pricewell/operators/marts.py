@@ -62,6 +62,21 @@ def default_benchmark(instruments: DataFrame) -> DataFrame:
     return instruments.agg(F.min(F.when(F.col("is_benchmark"), F.col("ticker"))).alias("benchmark"))
 
 
+def bias_tickers(instruments: DataFrame, benchmark: str | None = None) -> DataFrame:
+    """Distinct tickers that :func:`portfolio_bias` reads: holdings and the benchmark.
+
+    Returns are per-ticker windows, so restricting the staged rows to these
+    tickers before the windows gives the same returns for them while skipping
+    the work for every other instrument.
+    """
+    holdings = instruments.filter(F.col("is_holding")).select("ticker")
+    if benchmark is None:
+        bench = default_benchmark(instruments).select(F.col("benchmark").alias("ticker"))
+    else:
+        bench = instruments.sparkSession.range(1).select(F.lit(benchmark).alias("ticker"))
+    return holdings.unionByName(bench).filter(F.col("ticker").isNotNull()).distinct()
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over pairs where both are non-NULL; NULL under two
     pairs or when either side has zero variance."""

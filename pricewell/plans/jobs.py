@@ -212,7 +212,11 @@ def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_bias(spark: SparkSession, data_dir: str, benchmark: str | None = None) -> DataFrame:
-    return M.portfolio_bias(returns(spark, data_dir), instruments(spark, data_dir), benchmark)
+    """Correlation of each holding with the benchmark, computed from the staged
+    rows of the holdings and the benchmark only."""
+    inst = instruments(spark, data_dir)
+    wanted = loads(spark, data_dir).join(M.bias_tickers(inst, benchmark), "ticker", "left_semi")
+    return M.portfolio_bias(S.daily_returns(P.prices_stage(wanted)), inst, benchmark)
 
 
 def sector_overview(spark: SparkSession, data_dir: str) -> DataFrame:
