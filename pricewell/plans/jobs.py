@@ -548,3 +548,8 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL,
     from pricewell.plans import nightly
     tables = {name: df for name, (_, df) in built_tables(spark, data_dir).items()}
     return nightly.adhoc_sql(spark, tables, sql, limit)
+
+
+def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the sample standard deviation of its daily returns."""
+    return S.volatility(returns(spark, data_dir))

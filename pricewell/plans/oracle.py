@@ -111,6 +111,10 @@ from instruments i join stats s on s.ticker = i.ticker left join latest l on l.t
 where i.is_holding
 """
 
+VOLATILITY_SQL = _with(STAGED_PRICES, DAILY_RETURNS) + """
+select ticker, stddev_samp(daily_return) as vol_daily from returns_dd group by ticker
+"""
+
 COVERAGE_SQL = _with(STAGED_PRICES) + """
 select count(*) as n_rows, count(distinct ticker) as n_tickers, min(trade_date) as first_date,
        max(trade_date) as last_date from staged
@@ -313,6 +317,7 @@ def reference_sql() -> dict[str, str]:
         "sector_overview": SECTOR_OVERVIEW_SQL,
         "portfolio_bias": PORTFOLIO_BIAS_SQL,
         "coverage": COVERAGE_SQL,
+        "volatility": VOLATILITY_SQL,
         "recent_sessions": RECENT_SESSIONS_SQL,
         "rebase_series": REBASE_SERIES_SQL,
         "sector_index": SECTOR_INDEX_SQL,
