@@ -306,6 +306,211 @@ from ev group by trace_id
 """
 
 
+def staged_from(name: str, where: str = "true") -> str:
+    """A staged-prices CTE called ``name`` over the loads matching ``where``."""
+    return f"""
+{name} as (
+  select ticker, trade_date, open as open_price, high as high_price, low as low_price,
+         close as close_price, adj_close as adj_close_price, volume, source, ingested_at
+  from (select *, row_number() over (partition by ticker, trade_date order by {NEWEST_LOAD_ORDER}) as rn
+        from price_loads where {where}) t
+  where rn = 1 and close is not null
+)"""
+
+
+def newest_raw(name: str, where: str) -> str:
+    """The newest load per key among the loads matching ``where``, NULL closes kept."""
+    return f"""
+{name} as (
+  select * exclude (rn)
+  from (select *, row_number() over (partition by ticker, trade_date order by {NEWEST_LOAD_ORDER}) as rn
+        from price_loads where {where}) t
+  where rn = 1
+)"""
+
+
+BEFORE_CUTOFF = "ingested_at < timestamp '2026-07-01 00:00:00'"
+SINCE_CUTOFF = "ingested_at >= timestamp '2026-07-01 00:00:00'"
+PRICE_KEY = "ticker || '|' || strftime(trade_date, '%Y-%m-%d')"
+
+MERGED_FACT = f""",
+cut as (select coalesce(cast(max(trade_date) - interval 30 day as date), date '1900-01-01') as c from staged_old),
+slice as (select s.* from staged_all s, cut where s.trade_date >= cut.c),
+merged as (
+  select {PRICE_KEY} as price_key, * from slice
+  union all
+  select {PRICE_KEY} as price_key, * from staged_old o
+  where not exists (select 1 from slice s where s.ticker = o.ticker and s.trade_date = o.trade_date)
+)"""
+
+LOOKBACK_SLICE_SQL = _with(staged_from("staged_all"), staged_from("staged_old", BEFORE_CUTOFF)) + """,
+cut as (select coalesce(cast(max(trade_date) - interval 30 day as date), date '1900-01-01') as c from staged_old)
+select s.* from staged_all s, cut where s.trade_date >= cut.c
+"""
+
+FACT_INCREMENTAL_MERGE_SQL = (_with(staged_from("staged_all"), staged_from("staged_old", BEFORE_CUTOFF))
+                              + MERGED_FACT + " select * from merged")
+
+CHECK_COMPLETENESS_SQL = (_with(staged_from("staged_all"), staged_from("staged_old", BEFORE_CUTOFF)) + MERGED_FACT
+                          + """ select ticker, trade_date from staged_all s
+where not exists (select 1 from merged m where m.ticker = s.ticker and m.trade_date = s.trade_date)""")
+
+LATE_CORRECTION_AUDIT_SQL = (_with(staged_from("staged_all"), staged_from("staged_old", BEFORE_CUTOFF)) + MERGED_FACT
+                             + """ select * from (
+  select s.ticker, s.trade_date,
+         case when m.price_key is null then 'missing'
+              when s.open_price is distinct from m.open_price or s.high_price is distinct from m.high_price
+                or s.low_price is distinct from m.low_price or s.close_price is distinct from m.close_price
+                or s.adj_close_price is distinct from m.adj_close_price or s.volume is distinct from m.volume
+                or s.source is distinct from m.source then 'stale' end as issue,
+         s.close_price as staged_close, m.close_price as fact_close
+  from staged_all s left join merged m on m.ticker = s.ticker and m.trade_date = s.trade_date) t
+where issue is not null""")
+
+PRICE_FACT_BUILD_SQL = _with(STAGED_PRICES) + f" select {PRICE_KEY} as price_key, * from staged"
+
+RAW_UPSERT_SQL = _with(newest_raw("target", BEFORE_CUTOFF), newest_raw("batch", SINCE_CUTOFF)) + """
+select * from batch
+union all
+select * from target t
+where not exists (select 1 from batch b where b.ticker = t.ticker and b.trade_date = t.trade_date)
+"""
+
+FEED_NUMBER = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)"
+
+
+def _cell(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    v = f"(case when regexp_full_match({t}, '{FEED_NUMBER}') then try_cast({t} as double) end)"
+    return f"(case when not isnan({v}) then {v} end)"
+
+
+SANITIZED_FEED = f"""
+sanitized as (
+  select ticker, trade_date,
+         coalesce({_cell('open')}, {_cell('close')}) as open,
+         coalesce({_cell('high')}, {_cell('close')}) as high,
+         coalesce({_cell('low')}, {_cell('close')}) as low,
+         {_cell('close')} as close,
+         coalesce({_cell('adj_close')}, {_cell('close')}) as adj_close,
+         coalesce(try_cast(trunc({_cell('volume')}) as bigint), 0) as volume,
+         'vendor_feed' as source, landed_at as ingested_at
+  from feed_cells
+)"""
+
+BARS_SANITIZE_SQL = _with(SANITIZED_FEED) + " select * from sanitized where close is not null"
+
+FEED_INGEST_BATCH_SQL = _with(SANITIZED_FEED) + """
+select * exclude (rn) from (
+  select *, row_number() over (partition by ticker, trade_date order by ingested_at desc nulls last,
+         close desc nulls last, open desc nulls last, high desc nulls last, low desc nulls last,
+         adj_close desc nulls last, volume desc nulls last) as rn
+  from sanitized where close is not null) t
+where rn = 1
+"""
+
+SECTOR_RANKING_SQL = f"""
+select cast(row_number() over (order by avg_ret_1d desc nulls last, sector) as integer) as rank,
+       sector, avg_ret_1d as value
+from ({SECTOR_OVERVIEW_SQL}) so
+"""
+
+MOVERS_PERCENT_VIEW_SQL = _with(*PRICE_CORE) + """
+select ticker, name, sector, as_of_date, close_price, round(ret_1d * 100, 2) as ret_1d_pct,
+       round(ret_5d * 100, 2) as ret_5d_pct, round(ret_1m * 100, 2) as ret_1m_pct
+from movers
+"""
+
+MOVER_CONTEXT_SQL = _with(*PRICE_CORE, MOMENTUM) + f"""
+select k.ticker, k.sector, m.ret_1d, k.daily_return_z, so.avg_ret_1d as sector_avg_ret_1d,
+       so.pct_up_1d as sector_pct_up_1d, m.ret_1d - so.avg_ret_1d as vs_sector, k.trend_signal,
+       coalesce(abs(k.daily_return_z) > 2, false) as unusual
+from momentum k
+left join (select distinct ticker, ret_1d from movers) m on m.ticker = k.ticker
+left join ({SECTOR_OVERVIEW_SQL}) so on so.sector = k.sector
+where k.sector <> 'benchmark'
+"""
+
+CHECK_UNIQUE_SQL = _with(*PRICE_CORE, MOMENTUM) + f"""
+select 'instruments' as table_name, 'ticker' as column_name, ticker as key_value, count(*) as n_rows
+from instruments where ticker is not null group by ticker having count(*) > 1
+union all select 'fact', 'price_key', {PRICE_KEY}, count(*) from staged
+  where {PRICE_KEY} is not null group by 3 having count(*) > 1
+union all select 'latest', 'ticker', ticker, count(*) from latest where ticker is not null group by ticker having count(*) > 1
+union all select 'movers', 'ticker', ticker, count(*) from movers where ticker is not null group by ticker having count(*) > 1
+union all select 'momentum', 'ticker', ticker, count(*) from momentum where ticker is not null group by ticker having count(*) > 1
+union all select 'portfolio_bias', 'ticker', ticker, count(*) from ({PORTFOLIO_BIAS_SQL}) pb
+  where ticker is not null group by ticker having count(*) > 1
+union all select 'sector_overview', 'sector', sector, count(*) from ({SECTOR_OVERVIEW_SQL}) so
+  where sector is not null group by sector having count(*) > 1
+"""
+
+GRADED_ANSWERS = r"""
+norm as (
+  select a.case_id, a.attempt, a.answer, c.expected, c.forbid, c.match,
+         regexp_replace(lower(a.answer), '[,\s*_`]', '', 'g') as na
+  from eval_answers a join eval_cases c on c.case_id = a.case_id
+),
+graded as (
+  select case_id, attempt, match,
+         case when match = 'date' then
+                case when len(expected) = 0 or len(list_filter(
+                       [expected[1],
+                        ['january','february','march','april','may','june','july','august','september',
+                         'october','november','december'][try_cast(split_part(expected[1], '-', 2) as integer)]
+                          || ' ' || cast(try_cast(split_part(expected[1], '-', 3) as integer) as varchar) || ', '
+                          || split_part(expected[1], '-', 1),
+                        ['january','february','march','april','may','june','july','august','september',
+                         'october','november','december'][try_cast(split_part(expected[1], '-', 2) as integer)]
+                          || ' ' || cast(try_cast(split_part(expected[1], '-', 3) as integer) as varchar) || ' '
+                          || split_part(expected[1], '-', 1),
+                        cast(try_cast(split_part(expected[1], '-', 3) as integer) as varchar) || ' '
+                          || ['january','february','march','april','may','june','july','august','september',
+                              'october','november','december'][try_cast(split_part(expected[1], '-', 2) as integer)]
+                          || ' ' || split_part(expected[1], '-', 1)],
+                       lambda v: coalesce(contains(na, regexp_replace(lower(v), '[,\s*_`]', '', 'g')), false))) > 0
+                then []::varchar[] else expected end
+              else list_filter(expected, lambda e: not contains(na, regexp_replace(lower(e), '[,\s*_`]', '', 'g'))) end
+           as missing,
+         list_filter(forbid, lambda f: contains(na, regexp_replace(lower(f), '[,\s*_`]', '', 'g'))) as present
+  from norm
+)"""
+
+ANSWERS_GRADE_SQL = _with(GRADED_ANSWERS) + """
+select case_id, attempt, len(missing) = 0 and len(present) = 0 as passed, missing, present from graded
+"""
+
+EVAL_SCOREBOARD_SQL = _with(GRADED_ANSWERS) + """,
+g as (select match, len(missing) = 0 and len(present) = 0 as passed from graded),
+kinds as (select distinct match from eval_cases)
+select k.match, count(g.match) as n_answers, count(g.match) filter (where g.passed) as n_passed,
+       count(g.match) filter (where not g.passed) as n_failed,
+       cast(count(g.match) filter (where g.passed) as double) / nullif(count(g.match), 0) as pass_rate
+from kinds k left join g on g.match = k.match group by k.match
+union all
+select 'all', count(*), count(*) filter (where passed), count(*) filter (where not passed),
+       cast(count(*) filter (where passed) as double) / nullif(count(*), 0)
+from g
+"""
+
+MORE_SQL = {
+    "lookback_slice": LOOKBACK_SLICE_SQL,
+    "fact_incremental_merge": FACT_INCREMENTAL_MERGE_SQL,
+    "check_completeness": CHECK_COMPLETENESS_SQL,
+    "late_correction_audit": LATE_CORRECTION_AUDIT_SQL,
+    "price_fact_build": PRICE_FACT_BUILD_SQL,
+    "raw_upsert": RAW_UPSERT_SQL,
+    "bars_sanitize": BARS_SANITIZE_SQL,
+    "feed_ingest_batch": FEED_INGEST_BATCH_SQL,
+    "sector_ranking": SECTOR_RANKING_SQL,
+    "movers_percent_view": MOVERS_PERCENT_VIEW_SQL,
+    "mover_context": MOVER_CONTEXT_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "answers_grade": ANSWERS_GRADE_SQL,
+    "eval_scoreboard": EVAL_SCOREBOARD_SQL,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -341,4 +546,5 @@ def reference_sql() -> dict[str, str]:
         "bars_rejected": BARS_REJECTED_SQL,
         "run_summary": RUN_SUMMARY_SQL,
         "trace_summary": TRACE_SUMMARY_SQL,
+        **MORE_SQL,
     }
