@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,12 +136,16 @@ def incremental_fact_merge(spark: SparkSession, fact_path: str, new_staged: Data
         storage.write_by_month(P.price_fact(new_staged), fact_path)
         return storage.read_fact_table(spark, fact_path)
     cutoff = P.lookback_cutoff(storage.read_fact_table(spark, fact_path), days)
-    slice_fact = storage.materialise(P.price_fact(P.lookback_slice(new_staged, cutoff)))
-    months = storage.touched_months(slice_fact)
-    if months:
-        old = storage.read_fact_table(spark, fact_path, months)
-        merged = storage.materialise(P.merge_fact(old, slice_fact))
-        storage.write_by_month(merged, fact_path)
+    slice_fact = P.price_fact(P.lookback_slice(new_staged, cutoff)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = storage.touched_months(slice_fact)
+        if months:
+            old = storage.read_fact_table(spark, fact_path, months)
+            merged, staging = storage.materialise(P.merge_fact(old, slice_fact), "fact-merge")
+            storage.write_by_month(merged, fact_path)
+            storage.remove_own_folder(spark, staging)
+    finally:
+        slice_fact.unpersist()
     return storage.read_fact_table(spark, fact_path)
 
 

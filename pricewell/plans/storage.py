@@ -2,9 +2,9 @@
 months a batch touches.
 
 Parquet has no MERGE, so a merge reads every row of each touched month,
-materialises the merged rows with a reliable checkpoint (which cuts the
-lineage to the files about to be replaced) and overwrites those month
-partitions with dynamic partition overwrite. Other months are left as they
+writes the merged rows once to a staging folder under the shared checkpoint
+folder (which cuts the lineage to the files about to be replaced) and
+overwrites those month partitions from it with dynamic partition overwrite. Other months are left as they
 are. A rewrite is not atomic across months: run one writer per table and
 replay the batch after a failure; the merge is idempotent, so a replay
 converges to the same table.
@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell import schemas
 from pricewell.operators.prices import dedupe_batch, trade_month, upsert
-from pricewell.session import checkpoint_root, path_exists
+from pricewell.session import new_work_dir, path_exists
 
 MONTH = "trade_month"
 
@@ -58,10 +59,25 @@ def touched_months(df: DataFrame) -> list[str]:
     return sorted(r["m"] for r in rows if r["m"] is not None)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialise(df: DataFrame, label: str = "stage") -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder
+    and read it back, cutting the lineage to the files it came from.
+
+    Unlike an eager ``checkpoint()``, the plan is computed a single time.
+    Returns the re-read DataFrame and the folder, which the caller removes
+    with :func:`remove_own_folder` once it is no longer read.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself under the checkpoint folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 @dataclass
@@ -77,21 +93,26 @@ def upsert_raw_table(spark: SparkSession, path: str, batch: DataFrame,
                      batch_always_wins: bool = True) -> UpsertResult:
     """Create the raw table if absent, else upsert a batch on (ticker, trade_date).
 
-    The batch is de-duplicated first (newest ``ingested_at`` wins). Only the
-    months that the batch touches are read and rewritten.
+    The batch is de-duplicated first (newest ``ingested_at`` wins) and kept
+    for the length of the upsert. Only the months that the batch touches are
+    read and rewritten; the merged months are staged once before they replace
+    the files they were read from.
     """
-    deduped = materialise(dedupe_batch(batch))
-    months = touched_months(deduped)
-    n = deduped.count()
-    if not path_exists(spark, path):
-        write_by_month(deduped, path)
-        return UpsertResult(n, len(months), True)
+    months = touched_months(batch)
     if not months:
         return UpsertResult(0, 0, False)
-    existing = read_by_month(spark, path, schemas.RAW_PRICES, months).drop(MONTH)
-    merged = materialise(upsert(existing, deduped, batch_always_wins))
-    write_by_month(merged, path)
-    return UpsertResult(n, len(months), False)
+    deduped = dedupe_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not path_exists(spark, path):
+            write_by_month(deduped, path)
+            return UpsertResult(deduped.count(), len(months), True)
+        existing = read_by_month(spark, path, schemas.RAW_PRICES, months).drop(MONTH)
+        merged, staging = materialise(upsert(existing, deduped, batch_always_wins), "raw-merge")
+        write_by_month(merged, path)
+        remove_own_folder(spark, staging)
+        return UpsertResult(deduped.count(), len(months), False)
+    finally:
+        deduped.unpersist()
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
