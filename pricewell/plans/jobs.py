@@ -558,3 +558,25 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL,
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, the sample standard deviation of its daily returns."""
     return S.volatility(returns(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Feed monitoring
+# ---------------------------------------------------------------------------
+
+def load_latency(spark: SparkSession, data_dir: str, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """How late loads arrive per source, against the merge lookback."""
+    from pricewell.operators import monitoring
+    return monitoring.load_latency(loads(spark, data_dir), lookback_days)
+
+
+def stale_listings(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
+    """Listings whose prices stopped arriving, or never arrived."""
+    from pricewell.operators import monitoring
+    return monitoring.stale_listings(staged(spark, data_dir), instruments(spark, data_dir), max_gap_days)
+
+
+def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed feed file: rows, rejected bars, ticker-days, repeats and coverage."""
+    from pricewell.operators import monitoring
+    return monitoring.feed_quality(read_table(spark, data_dir, "feed_cells"))

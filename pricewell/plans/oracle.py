@@ -511,6 +511,47 @@ MORE_SQL = {
 }
 
 
+LOAD_LATENCY_SQL = """
+with l as (select source, datediff('day', trade_date, cast(ingested_at as date)) as d from price_loads)
+select source, false as is_total, count(*) as n_loads, count(*) filter (where d <= 1) as n_within_1d,
+       count(*) filter (where d <= 30) as n_within_lookback, count(*) filter (where d > 30) as n_beyond_lookback,
+       cast(max(d) as integer) as max_delay_days
+from l group by source
+union all
+select null, true, count(*), count(*) filter (where d <= 1), count(*) filter (where d <= 30),
+       count(*) filter (where d > 30), cast(max(d) as integer)
+from l
+"""
+
+STALE_LISTINGS_SQL = _with(STAGED_PRICES) + """,
+last as (select ticker, max(trade_date) as last_date from staged group by ticker),
+x as (
+  select i.ticker, i.name, l.last_date,
+         cast(datediff('day', l.last_date, (select max(trade_date) from staged)) as integer) as days_behind
+  from instruments i left join last l on l.ticker = i.ticker
+)
+select *, case when last_date is null then 'no_prices' else 'stale' end as status
+from x where last_date is null or days_behind > 7
+"""
+
+FEED_QUALITY_SQL = _with(SANITIZED_FEED) + """
+select file_name, count(*) as n_rows,
+       count(*) filter (where not regexp_full_match(regexp_replace(close, '^\\s+|\\s+$', '', 'g'), '""" + FEED_NUMBER + """')
+                          or close is null
+                          or isnan(try_cast(regexp_replace(close, '^\\s+|\\s+$', '', 'g') as double))) as n_rejected,
+       count(distinct (ticker, trade_date)) as n_ticker_days,
+       count(*) - (select count(*) from (select distinct * from feed_cells f2 where f2.file_name is not distinct from f.file_name)) as n_repeated,
+       min(trade_date) as first_date, max(trade_date) as last_date, min(landed_at) as landed_at
+from feed_cells f group by file_name
+"""
+
+MORE_SQL.update({
+    "load_latency": LOAD_LATENCY_SQL,
+    "stale_listings": STALE_LISTINGS_SQL,
+    "feed_quality": FEED_QUALITY_SQL,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the jobs whose result SQL states exactly."""
     return {
