@@ -552,6 +552,177 @@ MORE_SQL.update({
 })
 
 
+# Dash entities, then the parenthetical and tight dashes, as the audit rewrites them.
+_DASH_ENTITIES = [("&mdash;", "\u2014"), ("&#8212;", "\u2014"), ("&#x2014;", "\u2014"),
+                  ("&ndash;", "\u2013"), ("&#8211;", "\u2013"), ("&#x2013;", "\u2013"),
+                  ("&minus;", "\u2212"), ("&#8722;", "\u2212")]
+_FORMS = ["\u2014", "\u2015", "\u2013", "\u2012", "\u2212"] + [e for e, _ in _DASH_ENTITIES]
+
+
+def _replaced(col: str) -> str:
+    out = col
+    for entity, char in _DASH_ENTITIES:
+        out = f"replace({out}, '{entity}', '{char}')"
+    return out
+
+
+TEXT_NORMALIZE_SQL = f"""
+select report_id,
+       translate(regexp_replace({_replaced('text')}, '[ \\t]*[\u2014\u2015][ \\t]*', ' - ', 'g'),
+                 '\u2013\u2012\u2212', '---') as text,
+       list_sort(list_filter([{", ".join("'" + f + "'" for f in _FORMS)}], lambda f: contains(text, f))) as forms
+from (select distinct report_id, text from report_drafts) d
+"""
+
+_MARKER = r"<!--\s*generated-from:\s*(\w+)\s*-->"
+REPORT_LATEST_SQL = f"""
+with newest as (
+  select * from (select *, row_number() over (partition by series order by file_name desc, body desc) as rn
+                 from report_files) t where rn = 1
+),
+kept as (
+  select series, file_name, body from newest
+  where regexp_matches(body, '{_MARKER}') and lower(regexp_extract(body, '{_MARKER}', 1)) = 'offline'
+),
+trimmed as (
+  select series, file_name,
+         split_part(regexp_replace(regexp_replace(regexp_replace(body, '^#\\s+.*?\\n', ''), '{_MARKER}', '', 'g'),
+                                   '(?s)\\n-{{3,}}\\s*\\n.*', ''), '## Evidence: queries run', 1) as body
+  from kept
+)
+select series, left(file_name, 10) as report_date, regexp_replace(body, '^\\s+|\\s+$', '', 'g') as body from trimmed
+"""
+
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+_TITLE = r"(?is)<title[^>]*>(.*?)</title>"
+_DESC = r"""(?is)<meta\s+name=["']description["']\s+content=["'](.*?)["']"""
+PAGE_METADATA_SQL = f"""
+with h as (select page_id, url, left(html, 4096) as head from pages)
+select page_id,
+       case when regexp_matches(head, $t${_TITLE}$t$)
+            then trim(regexp_replace(regexp_extract(head, $t${_TITLE}$t$, 1), '{_WS}+', ' ', 'g'))
+            else replace(regexp_replace(regexp_extract(url, '[^/]*$'), '\\.html$', ''), '-', ' ') end as title,
+       case when regexp_matches(head, $d${_DESC}$d$)
+            then trim(regexp_replace(regexp_extract(head, $d${_DESC}$d$, 1), '{_WS}+', ' ', 'g'))
+            else '' end as description
+from h
+"""
+
+RUN_FAILURES_SQL = """
+with parsed as (
+  select run_id,
+         case when json_valid(results_json) and ltrim(results_json) like '{%' then results_json end as r,
+         case when json_valid(manifest_json) and ltrim(manifest_json) like '{%' then manifest_json end as m
+  from run_artifacts
+),
+res as (
+  select run_id, m, unnest(coalesce(from_json(json_extract(r, '$.results'),
+      '[{"unique_id":"VARCHAR","status":"VARCHAR","failures":"BIGINT","message":"VARCHAR","compiled_code":"VARCHAR"}]'), [])) as x
+  from parsed where r is not null
+),
+nodes as (
+  select run_id, x, json_extract(m, '/nodes/' || x.unique_id) as node from res
+  where lower(x.status) in ('fail', 'error', 'runtime error')
+)
+select run_id, x.unique_id as unique_id, lower(x.status) as status,
+       coalesce(nullif(json_extract_string(node, '$.name'), ''), x.unique_id) as name,
+       coalesce(json_extract_string(node, '$.resource_type'), 'unknown') as resource_type,
+       json_extract_string(node, '$.original_file_path') as original_file_path,
+       case when coalesce(json_extract_string(node, '$.resource_type'), 'unknown') = 'test'
+            then coalesce(nullif(json_extract_string(node, '$.attached_node'), ''),
+                          json_extract_string(node, '$.depends_on.nodes[0]')) end as subject,
+       x.failures as failures, x.message as message, left(x.compiled_code, 6000) as compiled_code,
+       coalesce(greatest(length(x.compiled_code) - 6000, 0), 0) as code_cut
+from nodes
+"""
+
+_PROFILE_COLUMNS = {
+    "price_loads": "ticker, trade_date, open, high, low, close, adj_close, volume, source, ingested_at",
+    "instruments": "ticker, name, sector, asset_class, is_holding, is_benchmark",
+    "staged": "ticker, trade_date, open_price, high_price, low_price, close_price, adj_close_price, volume, source, ingested_at",
+    "fact": "price_key, ticker, trade_date, open_price, high_price, low_price, close_price, adj_close_price, volume, source, ingested_at",
+    "returns": "ticker, trade_date, close_price, prev_close, daily_return, ret_5d, ret_1m, ma_5, ma_20, running_peak, drawdown_from_peak",
+    "movers": "ticker, name, sector, asset_class, as_of_date, close_price, ret_1d, ret_5d, ret_1m",
+    "momentum": "ticker, name, sector, asset_class, as_of_date, close_price, ma_5, ma_20, trend_signal, drawdown_from_peak, vol_daily, daily_return_z",
+    "portfolio_bias": "ticker, name, corr_to_benchmark, overlapping_days, current_drawdown",
+    "sector_overview": "sector, n_names, avg_ret_1d, avg_ret_5d, avg_ret_1m, pct_up_1d, top_ticker, top_ret_1d, bottom_ticker, bottom_ret_1d",
+}
+TABLE_PROFILE_SQL = _with(*PRICE_CORE, MOMENTUM) + f"""
+select 'price_loads' as table_name, 'source' as kind, (select count(*) from price_loads) as n_rows,
+       '{_PROFILE_COLUMNS["price_loads"]}' as columns
+union all select 'instruments', 'source', (select count(*) from instruments), '{_PROFILE_COLUMNS["instruments"]}'
+union all select 'staged', 'table', (select count(*) from staged), '{_PROFILE_COLUMNS["staged"]}'
+union all select 'fact', 'table', (select count(*) from staged), '{_PROFILE_COLUMNS["fact"]}'
+union all select 'returns', 'table', (select count(*) from returns_dd), '{_PROFILE_COLUMNS["returns"]}'
+union all select 'movers', 'table', (select count(*) from movers), '{_PROFILE_COLUMNS["movers"]}'
+union all select 'momentum', 'table', (select count(*) from momentum), '{_PROFILE_COLUMNS["momentum"]}'
+union all select 'portfolio_bias', 'table', (select count(*) from ({PORTFOLIO_BIAS_SQL}) pb), '{_PROFILE_COLUMNS["portfolio_bias"]}'
+union all select 'sector_overview', 'table', (select count(*) from ({SECTOR_OVERVIEW_SQL}) so), '{_PROFILE_COLUMNS["sector_overview"]}'
+"""
+
+MORE_SQL.update({
+    "text_normalize": TEXT_NORMALIZE_SQL,
+    "report_latest": REPORT_LATEST_SQL,
+    "page_metadata": PAGE_METADATA_SQL,
+    "run_failures": RUN_FAILURES_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+})
+
+
+def _count(sql: str, where: str = "true") -> str:
+    return f"(select count(*) from ({sql}) q where {where})"
+
+
+def _status(n: str) -> str:
+    return f"case when {n} = 0 then 'pass' else 'fail' end"
+
+
+def _quality_report_sql() -> str:
+    rows = []
+    for table, col in [("price_loads", "ticker"), ("price_loads", "trade_date"), ("staged", "ticker"),
+                       ("staged", "trade_date"), ("staged", "close_price")]:
+        rows.append((f"not_null:{table}.{col}",
+                     _count(CHECK_NOT_NULL_SQL, f"table_name = '{table}' and column_name = '{col}'")))
+    for table, col in [("instruments", "ticker"), ("fact", "price_key"), ("latest", "ticker"), ("movers", "ticker"),
+                       ("momentum", "ticker"), ("portfolio_bias", "ticker"), ("sector_overview", "sector")]:
+        rows.append((f"unique:{table}.{col}",
+                     _count(CHECK_UNIQUE_SQL, f"table_name = '{table}' and column_name = '{col}'")))
+    for col in ["sector", "asset_class"]:
+        rows.append((f"accepted_values:instruments.{col}", _count(CHECK_ACCEPTED_VALUES_SQL, f"column_name = '{col}'")))
+    rows.append(("relationships:fact.ticker", _count(CHECK_RELATIONSHIPS_SQL)))
+    rows.append(("positive_close", _count(CHECK_POSITIVE_CLOSE_SQL)))
+    rows.append(("completeness", _count(CHECK_COMPLETENESS_SQL)))
+    parts = [f"select '{name}' as check_name, {_status(n)} as status, {n} as failures" for name, n in rows]
+    parts.append(f"select 'freshness', status, case when status = 'pass' then 0 else 1 end from ({SOURCE_FRESHNESS_SQL}) f")
+    return "\nunion all\n".join(parts)
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+HEADLINE_METRICS_SQL = _with(*PRICE_CORE, MOMENTUM) + f""",
+pb as ({PORTFOLIO_BIAS_SQL}),
+so as ({SECTOR_OVERVIEW_SQL}),
+top as (select ticker, ret_1d from movers where ret_1d is not null order by ret_1d desc, ticker limit 1)
+select 'top_ticker_1d' as metric, (select ticker from top) as value
+union all select 'top_ret_1d', (select cast(round(ret_1d, 4) as varchar) from top)
+union all select 'n_tickers', cast((select count(distinct ticker) from staged) as varchar)
+union all select 'first_date', (select strftime(min(trade_date), '%Y-%m-%d') from staged)
+union all select 'n_sectors', cast((select count(distinct sector) from so) as varchar)
+union all select 'best_sector_1d', (select sector from so where avg_ret_1d is not null order by avg_ret_1d desc, sector limit 1)
+union all select 'n_holdings', cast((select count(*) from pb) as varchar)
+union all select 'most_correlated_holding',
+  (select ticker from pb where corr_to_benchmark is not null order by corr_to_benchmark desc, ticker limit 1)
+union all select 'n_uptrend', cast((select count(*) from momentum where trend_signal = 'uptrend') as varchar)
+union all select 'benchmark_last_date', (select strftime(max(trade_date), '%Y-%m-%d') from staged
+  where ticker = (select min(ticker) from instruments where is_benchmark))
+"""
+
+MORE_SQL.update({
+    "quality_report": QUALITY_REPORT_SQL,
+    "headline_metrics": HEADLINE_METRICS_SQL,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the jobs whose result SQL states exactly."""
     return {
