@@ -723,6 +723,58 @@ MORE_SQL.update({
 })
 
 
+def _marts_refresh_sql() -> str:
+    fact_ok = (f"({_count(CHECK_NOT_NULL_SQL, "table_name = 'staged'")} = 0 "
+               f"and {_count(CHECK_POSITIVE_CLOSE_SQL)} = 0)")
+    dims_ok = (f"({_count(CHECK_UNIQUE_SQL, "table_name = 'instruments'")} = 0 "
+               f"and {_count(CHECK_ACCEPTED_VALUES_SQL)} = 0)")
+    # On a first run the fact is the staged rows with their key, so its key is
+    # unique exactly when the staged keys are, and nothing is missing from it.
+    returns_ok = (f"({fact_ok} and {_count(CHECK_UNIQUE_SQL, "table_name = 'fact'")} = 0 "
+                  f"and {_count(CHECK_RELATIONSHIPS_SQL)} = 0)")
+    marts_ok = f"({returns_ok} and {dims_ok})"
+    counts = {
+        "staged": _count(STAGED_PRICES_SQL),
+        "fact": _count(STAGED_PRICES_SQL),
+        "returns": _count(STAGED_PRICES_SQL),
+        "movers": _count(MOVERS_SQL),
+        "momentum": _count(MOMENTUM_SQL),
+        "portfolio_bias": _count(PORTFOLIO_BIAS_SQL),
+        "sector_overview": _count(SECTOR_OVERVIEW_SQL),
+    }
+    gates = {"staged": "true", "fact": fact_ok, "returns": returns_ok, "movers": marts_ok,
+             "momentum": marts_ok, "portfolio_bias": marts_ok, "sector_overview": marts_ok}
+    parts = [f"select '{n}' as node, case when {g} then 'success' else 'skipped' end as status, "
+             f"case when {g} then {counts[n]} end as row_count" for n, g in gates.items()]
+    return "\nunion all\n".join(parts)
+
+
+MARTS_REFRESH_SQL = _marts_refresh_sql()
+
+
+def _evidence_extract_sql() -> str:
+    from pricewell.functions.columns import _unicode_digit_tables
+    src, dst = _unicode_digit_tables()
+    return f"""
+select distinct report_id, 'number' as kind,
+       abs(cast(translate(m, '{src}', '{dst}') as double)) as num, cast(null as varchar) as date
+from (select report_id, unnest(regexp_extract_all(replace(result, ',', ''), '-?\\p{{Nd}}+(?:\\.\\p{{Nd}}+)?')) as m
+      from report_evidence) n
+union
+select distinct report_id, 'date', cast(null as double), d
+from (select report_id, unnest(regexp_extract_all(result, '\\b\\p{{Nd}}{{4}}-\\p{{Nd}}{{2}}-\\p{{Nd}}{{2}}\\b')) as d
+      from report_evidence) t
+"""
+
+
+EVIDENCE_EXTRACT_SQL = _evidence_extract_sql()
+
+MORE_SQL.update({
+    "marts_refresh": MARTS_REFRESH_SQL,
+    "evidence_extract": EVIDENCE_EXTRACT_SQL,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the jobs whose result SQL states exactly."""
     return {
