@@ -9,6 +9,9 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +69,58 @@ def smallest_benchmark(spark: SparkSession, data_dir: str) -> str | None:
     return M.default_benchmark(instruments(spark, data_dir)).first()["benchmark"]
 
 
+@dataclass
+class PriceInputs:
+    """The inputs a many-output job reads repeatedly.
+
+    ``staged`` has been written once to the shared folder and read back, and
+    ``returns`` is kept for the length of the job, partitioned by ticker.
+    """
+
+    loads: DataFrame
+    instruments: DataFrame
+    staged: DataFrame
+    returns: DataFrame
+
+
+@contextmanager
+def shared_prices(spark: SparkSession, data_dir: str) -> Iterator[PriceInputs]:
+    """Stage the raw loads once for a job with many outputs.
+
+    Each check or mart built from the loads would otherwise repeat the
+    de-duplicating shuffle of the largest table on (ticker, trade_date); the
+    small variations between them (pruned columns, inferred filters) keep
+    Spark from reusing one exchange. Here the staged rows are written once and
+    re-read, and the daily returns are persisted: their partitioning by ticker
+    is kept, so the latest-row and volatility windows of every mart reuse it.
+    """
+    raw = loads(spark, data_dir)
+    st, folder = storage.materialise(P.prices_stage(raw), "staged")
+    rets = S.daily_returns(st).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rets.count()
+        yield PriceInputs(raw, instruments(spark, data_dir), st, rets)
+    finally:
+        rets.unpersist()
+        storage.remove_own_folder(spark, folder)
+
+
+def lazy_prices(spark: SparkSession, data_dir: str) -> PriceInputs:
+    """The same inputs as plain lazy DataFrames, for a query that reads few of them."""
+    raw = loads(spark, data_dir)
+    st = P.prices_stage(raw)
+    return PriceInputs(raw, instruments(spark, data_dir), st, S.daily_returns(st))
+
+
+def on_shared_prices(spark: SparkSession, data_dir: str, label: str,
+                     build: Callable[[PriceInputs], DataFrame]) -> DataFrame:
+    """Run ``build`` over inputs staged once and return its result, written
+    to a fresh folder so that it no longer depends on the shared inputs."""
+    with shared_prices(spark, data_dir) as inputs:
+        result, _ = storage.materialise(build(inputs), label)
+    return result
+
+
 # ---------------------------------------------------------------------------
 # Landing and staging
 # ---------------------------------------------------------------------------
@@ -159,27 +214,31 @@ def lookback_slice(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEF
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                           days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+                           days: int = DEFAULT_LOOKBACK_DAYS, all_staged: DataFrame | None = None) -> DataFrame:
     """Build the fact from loads before ``cutoff``, then merge the lookback
-    slice of all loads into it."""
+    slice of all loads (``all_staged`` when already staged) into it."""
     path = new_work_dir(spark, "fact") + "/fct_prices"
     storage.write_by_month(P.price_fact(P.prices_stage(loads_before(spark, data_dir, cutoff))), path)
-    return incremental_fact_merge(spark, path, staged(spark, data_dir), days)
+    new_staged = staged(spark, data_dir) if all_staged is None else all_staged
+    return incremental_fact_merge(spark, path, new_staged, days)
 
 
 def check_completeness(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                       days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+                       days: int = DEFAULT_LOOKBACK_DAYS, all_staged: DataFrame | None = None) -> DataFrame:
     """Staged ticker-days missing from the fact after an incremental load."""
-    fact = fact_incremental_merge(spark, data_dir, cutoff, days)
-    return Q.check_completeness(staged(spark, data_dir), fact)
+    st = staged(spark, data_dir) if all_staged is None else all_staged
+    fact = fact_incremental_merge(spark, data_dir, cutoff, days, st)
+    return Q.check_completeness(st, fact)
 
 
 def late_correction_audit(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                           days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Staged ticker-days that the incremental fact lacks ('missing') or holds
     with other prices, volume or source ('stale')."""
-    fact = fact_incremental_merge(spark, data_dir, cutoff, days)
-    return Q.late_corrections(staged(spark, data_dir), fact)
+    def build(p: PriceInputs) -> DataFrame:
+        fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged)
+        return Q.late_corrections(p.staged, fact)
+    return on_shared_prices(spark, data_dir, "late-corrections", build)
 
 
 # ---------------------------------------------------------------------------
@@ -229,16 +288,23 @@ def sector_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.ticker_board(movers(spark, data_dir), momentum(spark, data_dir))
+    def build(p: PriceInputs) -> DataFrame:
+        return M.ticker_board(M.movers(S.latest_snapshot(p.returns), p.instruments),
+                              M.momentum(p.returns, p.instruments))
+    return on_shared_prices(spark, data_dir, "ticker-board", build)
 
 
 def snapshot_close_lookup(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return M.snapshot_close_lookup(movers(spark, data_dir), staged(spark, data_dir), k)
+    def build(p: PriceInputs) -> DataFrame:
+        return M.snapshot_close_lookup(M.movers(S.latest_snapshot(p.returns), p.instruments), p.staged, k)
+    return on_shared_prices(spark, data_dir, "close-lookup", build)
 
 
 def mover_context(spark: SparkSession, data_dir: str, z: float = 2.0) -> DataFrame:
-    mv = movers(spark, data_dir)
-    return M.mover_context(momentum(spark, data_dir), mv, M.sector_overview(mv), z)
+    def build(p: PriceInputs) -> DataFrame:
+        mv = M.movers(S.latest_snapshot(p.returns), p.instruments)
+        return M.mover_context(M.momentum(p.returns, p.instruments), mv, M.sector_overview(mv), z)
+    return on_shared_prices(spark, data_dir, "mover-context", build)
 
 
 def asset_class_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,15 +405,14 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def unique_rules(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def unique_rules(p: PriceInputs) -> list[DataFrame]:
     """The seven uniqueness rules over the instrument list, fact and marts."""
-    inst = instruments(spark, data_dir)
-    rets = returns(spark, data_dir)
+    inst, rets = p.instruments, p.returns
     latest = S.latest_snapshot(rets)
     mv = M.movers(latest, inst)
     return [
         Q.check_unique(inst, "ticker", "instruments"),
-        Q.check_unique(P.price_fact(staged(spark, data_dir)), "price_key", "fact"),
+        Q.check_unique(P.price_fact(p.staged), "price_key", "fact"),
         Q.check_unique(latest, "ticker", "latest"),
         Q.check_unique(mv, "ticker", "movers"),
         Q.check_unique(M.momentum(rets, inst), "ticker", "momentum"),
@@ -357,7 +422,7 @@ def unique_rules(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.union_all(unique_rules(spark, data_dir))
+    return on_shared_prices(spark, data_dir, "check-unique", lambda p: Q.union_all(unique_rules(p)))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,33 +450,36 @@ def source_freshness(spark: SparkSession, data_dir: str, now: dt.datetime = DEFA
 
 def quality_report(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                    days: int = DEFAULT_LOOKBACK_DAYS, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """The whole suite: one row per check with its status and failure count."""
-    raw = loads(spark, data_dir)
-    st = staged(spark, data_dir)
-    inst = instruments(spark, data_dir)
-    fact = P.price_fact(st)
-    rows = [
-        Q.violation_count("not_null:price_loads.ticker", Q.check_not_null(raw, "ticker", "price_loads")),
-        Q.violation_count("not_null:price_loads.trade_date", Q.check_not_null(raw, "trade_date", "price_loads")),
-        Q.violation_count("not_null:staged.ticker", Q.check_not_null(st, "ticker", "staged")),
-        Q.violation_count("not_null:staged.trade_date", Q.check_not_null(st, "trade_date", "staged")),
-        Q.violation_count("not_null:staged.close_price", Q.check_not_null(st, "close_price", "staged")),
-    ]
-    names = ["instruments.ticker", "fact.price_key", "latest.ticker", "movers.ticker",
-             "momentum.ticker", "portfolio_bias.ticker", "sector_overview.sector"]
-    for name, rule in zip(names, unique_rules(spark, data_dir)):
-        rows.append(Q.violation_count(f"unique:{name}", rule))
-    rows += [
-        Q.violation_count("accepted_values:instruments.sector",
-                          Q.check_accepted_values(inst, "sector", Q.ACCEPTED_SECTORS)),
-        Q.violation_count("accepted_values:instruments.asset_class",
-                          Q.check_accepted_values(inst, "asset_class", Q.ACCEPTED_ASSET_CLASSES)),
-        Q.violation_count("relationships:fact.ticker", Q.check_relationships(fact, "ticker", inst, "ticker")),
-        Q.violation_count("positive_close", Q.check_positive_close(st)),
-        Q.violation_count("completeness", check_completeness(spark, data_dir, cutoff, days)),
-        Q.freshness_row(Q.source_freshness(raw, now)),
-    ]
-    return Q.union_all(rows)
+    """The whole suite: one row per check with its status and failure count.
+
+    The loads are staged once for all eighteen checks (see :func:`shared_prices`).
+    """
+    def build(p: PriceInputs) -> DataFrame:
+        raw, st, inst = p.loads, p.staged, p.instruments
+        fact = P.price_fact(st)
+        rows = [
+            Q.violation_count("not_null:price_loads.ticker", Q.check_not_null(raw, "ticker", "price_loads")),
+            Q.violation_count("not_null:price_loads.trade_date", Q.check_not_null(raw, "trade_date", "price_loads")),
+            Q.violation_count("not_null:staged.ticker", Q.check_not_null(st, "ticker", "staged")),
+            Q.violation_count("not_null:staged.trade_date", Q.check_not_null(st, "trade_date", "staged")),
+            Q.violation_count("not_null:staged.close_price", Q.check_not_null(st, "close_price", "staged")),
+        ]
+        names = ["instruments.ticker", "fact.price_key", "latest.ticker", "movers.ticker",
+                 "momentum.ticker", "portfolio_bias.ticker", "sector_overview.sector"]
+        for name, rule in zip(names, unique_rules(p)):
+            rows.append(Q.violation_count(f"unique:{name}", rule))
+        rows += [
+            Q.violation_count("accepted_values:instruments.sector",
+                              Q.check_accepted_values(inst, "sector", Q.ACCEPTED_SECTORS)),
+            Q.violation_count("accepted_values:instruments.asset_class",
+                              Q.check_accepted_values(inst, "asset_class", Q.ACCEPTED_ASSET_CLASSES)),
+            Q.violation_count("relationships:fact.ticker", Q.check_relationships(fact, "ticker", inst, "ticker")),
+            Q.violation_count("positive_close", Q.check_positive_close(st)),
+            Q.violation_count("completeness", check_completeness(spark, data_dir, cutoff, days, st)),
+            Q.freshness_row(Q.source_freshness(raw, now)),
+        ]
+        return Q.union_all(rows)
+    return on_shared_prices(spark, data_dir, "quality-report", build)
 
 
 # ---------------------------------------------------------------------------
@@ -507,18 +575,15 @@ def marts_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return nightly.marts_refresh(spark, loads(spark, data_dir), instruments(spark, data_dir), out)
 
 
-def built_tables(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, DataFrame]]:
+def built_tables(p: PriceInputs) -> dict[str, tuple[str, DataFrame]]:
     """The source tables and the tables the nightly build derives from them."""
-    raw = loads(spark, data_dir)
-    inst = instruments(spark, data_dir)
-    st = P.prices_stage(raw)
-    rets = S.daily_returns(st)
+    inst, rets = p.instruments, p.returns
     mv = M.movers(S.latest_snapshot(rets), inst)
     return {
-        "price_loads": ("source", raw),
+        "price_loads": ("source", p.loads),
         "instruments": ("source", inst),
-        "staged": ("table", st),
-        "fact": ("table", P.price_fact(st)),
+        "staged": ("table", p.staged),
+        "fact": ("table", P.price_fact(p.staged)),
         "returns": ("table", rets),
         "movers": ("table", mv),
         "momentum": ("table", M.momentum(rets, inst)),
@@ -529,17 +594,19 @@ def built_tables(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, Dat
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricewell.plans import nightly
-    return nightly.table_profile(built_tables(spark, data_dir))
+    return on_shared_prices(spark, data_dir, "table-profile",
+                            lambda p: nightly.table_profile(built_tables(p)))
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricewell.plans import nightly
-    inst = instruments(spark, data_dir)
-    st = staged(spark, data_dir)
-    rets = S.daily_returns(st)
-    mv = M.movers(S.latest_snapshot(rets), inst)
-    return nightly.headline_metrics(st, mv, M.momentum(rets, inst), M.portfolio_bias(rets, inst),
-                                    M.sector_overview(mv), inst)
+
+    def build(p: PriceInputs) -> DataFrame:
+        inst, rets = p.instruments, p.returns
+        mv = M.movers(S.latest_snapshot(rets), inst)
+        return nightly.headline_metrics(p.staged, mv, M.momentum(rets, inst), M.portfolio_bias(rets, inst),
+                                        M.sector_overview(mv), inst)
+    return on_shared_prices(spark, data_dir, "headline-metrics", build)
 
 
 DEFAULT_ADHOC_SQL = """
@@ -549,9 +616,12 @@ from price_loads group by ticker order by n_loads desc, ticker
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, limit: int = 50) -> DataFrame:
-    """A user's SELECT over the source and built tables, capped at ``limit`` rows."""
+    """A user's SELECT over the source and built tables, capped at ``limit`` rows.
+
+    The tables are lazy views, so only those the statement names are computed.
+    """
     from pricewell.plans import nightly
-    tables = {name: df for name, (_, df) in built_tables(spark, data_dir).items()}
+    tables = {name: df for name, (_, df) in built_tables(lazy_prices(spark, data_dir)).items()}
     return nightly.adhoc_sql(spark, tables, sql, limit)
 
 
