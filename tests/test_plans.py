@@ -40,3 +40,28 @@ def test_projection_is_pruned(spark, sf001):
     plan = plan_text(jobs.bars_rejected(spark, sf001))
     scan = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
     assert scan.startswith("struct<ticker:string,close:string>"), scan
+
+
+STAGING = r"WindowGroupLimit \[ticker#\d+, trade_date#\d+\], .*, Partial"
+
+
+@pytest.mark.parametrize("name", ["quality_report", "headline_metrics", "table_profile", "ticker_board"])
+def test_many_output_jobs_stage_the_loads_once(spark, sf001, monkeypatch, name):
+    """The de-duplicating shuffle of the loads (a map-side group limit on
+    ticker and date, then an exchange) runs once, when the staged rows are
+    written; the checks and marts read the written rows and the kept returns."""
+    from pricewell.plans import storage
+    plans = {}
+    real = storage.materialise
+
+    def spy(df, label="stage"):
+        plans[label] = plan_text(df)
+        return real(df, label)
+
+    monkeypatch.setattr(storage, "materialise", spy)
+    getattr(jobs, name)(spark, sf001).collect()
+    assert len(re.findall(STAGING, plans["staged"])) == 1
+    results = [p for label, p in plans.items() if label not in ("staged", "fact-merge", "raw-merge")]
+    assert len(results) == 1
+    assert "InMemoryTableScan" in results[0]
+    assert not re.search(STAGING, results[0])
