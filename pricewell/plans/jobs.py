@@ -98,6 +98,7 @@ def shared_prices(spark: SparkSession, data_dir: str) -> Iterator[PriceInputs]:
     st, folder = storage.materialise(P.prices_stage(raw), "staged")
     rets = S.daily_returns(st).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Filled once, before the job's branches read it side by side.
         rets.count()
         yield PriceInputs(raw, instruments(spark, data_dir), st, rets)
     finally:
