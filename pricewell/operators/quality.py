@@ -133,3 +133,21 @@ def late_corrections(staged: DataFrame, fact: DataFrame) -> DataFrame:
             .select("ticker", "trade_date", "issue",
                     F.col("close_price").alias("staged_close"),
                     F.col("_f_close_price").alias("fact_close")))
+
+
+def backfill_impact(corrections: DataFrame) -> DataFrame:
+    """Per ticker, how many staged days the incremental fact holds differently
+    from a full rebuild, split into days it lacks and days it holds with old
+    values, and the first and last such day.
+
+    ``corrections`` is the output of :func:`late_corrections`. The grouping
+    on ticker is partially aggregated before the shuffle, so a ticker with many
+    corrections still sends one row per task.
+    """
+    return (corrections.groupBy("ticker")
+            .agg(F.count_if(F.col("issue") == "missing").alias("n_missing"),
+                 F.count_if(F.col("issue") == "stale").alias("n_stale"),
+                 F.min("trade_date").alias("first_date"),
+                 F.max("trade_date").alias("last_date"))
+            .select("ticker", F.col("n_missing").cast("bigint"), F.col("n_stale").cast("bigint"),
+                    "first_date", "last_date"))

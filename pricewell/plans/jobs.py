@@ -242,6 +242,16 @@ def late_correction_audit(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     return on_shared_prices(spark, data_dir, "late-corrections", build)
 
 
+def backfill_impact(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                    days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Per ticker: days the incremental fact lacks or holds stale after loads
+    beyond the lookback, and the range of dates they span."""
+    def build(p: PriceInputs) -> DataFrame:
+        fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged)
+        return Q.backfill_impact(Q.late_corrections(p.staged, fact))
+    return on_shared_prices(spark, data_dir, "backfill-impact", build)
+
+
 # ---------------------------------------------------------------------------
 # Series and marts
 # ---------------------------------------------------------------------------

@@ -367,6 +367,13 @@ LATE_CORRECTION_AUDIT_SQL = (_with(staged_from("staged_all"), staged_from("stage
   from staged_all s left join merged m on m.ticker = s.ticker and m.trade_date = s.trade_date) t
 where issue is not null""")
 
+# Per ticker totals of the late corrections above.
+BACKFILL_IMPACT_SQL = ("with corrections as (" + LATE_CORRECTION_AUDIT_SQL + """)
+select ticker, count(*) filter (where issue = 'missing') as n_missing,
+       count(*) filter (where issue = 'stale') as n_stale,
+       min(trade_date) as first_date, max(trade_date) as last_date
+from corrections group by ticker""")
+
 PRICE_FACT_BUILD_SQL = _with(STAGED_PRICES) + f" select {PRICE_KEY} as price_key, * from staged"
 
 RAW_UPSERT_SQL = _with(newest_raw("target", BEFORE_CUTOFF), newest_raw("batch", SINCE_CUTOFF)) + """
@@ -498,6 +505,7 @@ MORE_SQL = {
     "fact_incremental_merge": FACT_INCREMENTAL_MERGE_SQL,
     "check_completeness": CHECK_COMPLETENESS_SQL,
     "late_correction_audit": LATE_CORRECTION_AUDIT_SQL,
+    "backfill_impact": BACKFILL_IMPACT_SQL,
     "price_fact_build": PRICE_FACT_BUILD_SQL,
     "raw_upsert": RAW_UPSERT_SQL,
     "bars_sanitize": BARS_SANITIZE_SQL,
