@@ -191,7 +191,8 @@ def incremental_fact_merge(spark: SparkSession, fact_path: str, new_staged: Data
     if not path_exists(spark, fact_path):
         storage.write_by_month(P.price_fact(new_staged), fact_path)
         return storage.read_fact_table(spark, fact_path)
-    cutoff = P.lookback_cutoff(storage.read_fact_table(spark, fact_path), days)
+    # The newest date lies in the newest month partition: read only that one.
+    cutoff = P.lookback_cutoff(storage.newest_rows(spark, fact_path, storage.fact_schema()), days)
     slice_fact = P.price_fact(P.lookback_slice(new_staged, cutoff)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = storage.touched_months(slice_fact)

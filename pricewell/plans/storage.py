@@ -12,6 +12,7 @@ converges to the same table.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -80,6 +81,31 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def stored_months(spark: SparkSession, path: str) -> list[str]:
+    """The trade months a month-partitioned table holds, oldest first, read
+    from its partition folder names (one per calendar month, so the list is
+    bounded by the calendar, not by the rows)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{MONTH}="
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names
+                  if n.startswith(prefix) and re.fullmatch(r"\d{4}-\d{2}", n[len(prefix):]))
+
+
+def newest_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of the newest stored month of a month-partitioned table.
+
+    The newest trade date of the table lies in that month, so a maximum over
+    these rows reads one partition instead of the whole table.
+    """
+    months = stored_months(spark, path)
+    return read_by_month(spark, path, schema, months[-1:]).drop(MONTH)
+
+
 @dataclass
 class UpsertResult:
     """What an upsert did: rows in the batch after de-duplication, months rewritten."""

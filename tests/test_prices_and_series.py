@@ -190,3 +190,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = rows(S.daily_returns(P.prices_stage(loads)))
     b = rows(S.daily_returns(P.prices_stage(loads.repartition(13, "close"))))
     assert a == b
+
+
+def test_newest_date_is_read_from_the_newest_month_only(spark, tmp_path):
+    from pricewell.plans import storage
+    staged = P.prices_stage(loads_df(spark, [("AAAAA", d, 10.0 + d, 0) for d in (0, 31, 62)]
+                                     + [("BBBBB", 70, 5.0, 0)]))
+    path = str(tmp_path / "fact")
+    storage.write_by_month(P.price_fact(staged), path)
+    assert storage.stored_months(spark, path) == ["2026-01", "2026-02", "2026-03"]
+    newest = storage.newest_rows(spark, path, storage.fact_schema())
+    assert {r.ticker for r in newest.collect()} == {"AAAAA", "BBBBB"}
+    assert P.lookback_cutoff(newest, 30) == P.lookback_cutoff(storage.read_fact_table(spark, path), 30)
+    assert storage.stored_months(spark, str(tmp_path / "absent")) == []
