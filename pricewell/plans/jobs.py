@@ -184,7 +184,7 @@ def incremental_fact_merge(spark: SparkSession, fact_path: str, new_staged: Data
     """Merge the lookback slice of ``new_staged`` into the fact at ``fact_path``.
 
     A missing fact is a first run and loads everything. Otherwise only the
-    months the slice touches are read and rewritten. Rerunning with the same
+    (month, ticker bucket) partitions the slice touches are read and rewritten. Rerunning with the same
     input changes nothing.
     """
     from pricewell.session import path_exists
@@ -195,9 +195,9 @@ def incremental_fact_merge(spark: SparkSession, fact_path: str, new_staged: Data
     cutoff = P.lookback_cutoff(storage.newest_rows(spark, fact_path, storage.fact_schema()), days)
     slice_fact = P.price_fact(P.lookback_slice(new_staged, cutoff)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        months = storage.touched_months(slice_fact)
-        if months:
-            old = storage.read_fact_table(spark, fact_path, months)
+        parts = storage.touched_partitions(slice_fact)
+        if parts:
+            old = storage.read_fact_table(spark, fact_path, parts)
             merged, staging = storage.materialise(P.merge_fact(old, slice_fact), "fact-merge")
             storage.write_by_month(merged, fact_path)
             storage.remove_own_folder(spark, staging)

@@ -1,13 +1,19 @@
-"""Parquet tables partitioned by trade month, upserted by rewriting only the
-months a batch touches.
+"""Parquet tables partitioned by trade month and ticker bucket, upserted by
+rewriting only the partitions a batch touches.
 
-Parquet has no MERGE, so a merge reads every row of each touched month,
+A table's rows of one month are split into a fixed number of buckets by a
+hash of the ticker, so a batch that corrects a few tickers over many months
+(a vendor file holds one ticker's trailing window; backfills reach back more
+than a year) rewrites a few buckets of those months rather than whole months
+of every ticker.
+
+Parquet has no MERGE, so a merge reads every row of each touched partition,
 writes the merged rows once to a staging folder under the shared checkpoint
 folder (which cuts the lineage to the files about to be replaced) and
-overwrites those month partitions from it with dynamic partition overwrite. Other months are left as they
-are. A rewrite is not atomic across months: run one writer per table and
-replay the batch after a failure; the merge is idempotent, so a replay
-converges to the same table.
+overwrites those partitions from it with dynamic partition overwrite. Other
+partitions are left as they are. A rewrite is not atomic across partitions:
+run one writer per table and replay the batch after a failure; the merge is
+idempotent, so a replay converges to the same table.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,39 +31,70 @@ from pricewell.operators.prices import dedupe_batch, trade_month, upsert
 from pricewell.session import new_work_dir, path_exists
 
 MONTH = "trade_month"
+BUCKET = "ticker_bucket"
+# Buckets per month: enough that one bucket of a month stays a few files on a
+# large table, few enough that a small table is not split into tiny files.
+TICKER_BUCKETS = 16
+PARTITION_COLUMNS = [MONTH, BUCKET]
+
+
+def ticker_bucket(ticker: Column, buckets: int = TICKER_BUCKETS) -> Column:
+    """A stable bucket number in [0, buckets) from a hash of the ticker."""
+    return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")
 
 
 def with_month(df: DataFrame) -> DataFrame:
-    """Adds the partition column derived from trade_date."""
-    return df.withColumn(MONTH, trade_month(F.col("trade_date")))
+    """Adds the partition columns derived from trade_date and ticker."""
+    return df.withColumns({MONTH: trade_month(F.col("trade_date")), BUCKET: ticker_bucket(F.col("ticker"))})
 
 
 def write_by_month(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table partitioned by trade month.
+    """Write a table partitioned by trade month and ticker bucket.
 
-    The rebalance hint clusters rows by month so each task writes few files,
-    while adaptive execution splits a month that is too large for one task
-    and merges small ones.
+    The rebalance hint clusters rows by partition so each task writes few
+    files, while adaptive execution splits a partition that is too large for
+    one task and merges small ones.
     """
-    (with_month(df).hint("rebalance", MONTH)
-     .write.mode(mode).partitionBy(MONTH).parquet(path))
+    (with_month(df).hint("rebalance", *PARTITION_COLUMNS)
+     .write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
+Partition = tuple[str, int]
+
+
+def partition_filter(parts: list[Partition]) -> Column:
+    """A predicate on the partition columns selecting exactly ``parts``, one
+    term per month, which Spark evaluates against the folder names."""
+    by_month: dict[str, list[int]] = {}
+    for month, bucket in parts:
+        by_month.setdefault(month, []).append(bucket)
+    cond = F.lit(False)
+    for month, buckets in sorted(by_month.items()):
+        cond = cond | ((F.col(MONTH) == F.lit(month)) & F.col(BUCKET).isin(sorted(buckets)))
+    return cond
 
 
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType,
-                  months: list[str] | None = None) -> DataFrame:
-    """Read a month-partitioned table; with ``months``, only those partitions."""
-    full = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.StringType())])
+                  months: list[str] | None = None, parts: list[Partition] | None = None) -> DataFrame:
+    """Read a partitioned table with its partition columns; with ``months`` or
+    ``parts`` (month, bucket) only those partitions are read."""
+    full = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.StringType()),
+                                               T.StructField(BUCKET, T.IntegerType())])
     df = spark.read.schema(full).parquet(path)
     if months is not None:
         df = df.filter(F.col(MONTH).isin(months))
+    if parts is not None:
+        df = df.filter(partition_filter(parts))
     return df
 
 
-def touched_months(df: DataFrame) -> list[str]:
-    """The distinct trade months of a batch. Bounded by the calendar, not by the
-    number of rows, so the list is safe to bring to the driver."""
-    rows = df.select(trade_month(F.col("trade_date")).alias("m")).distinct().collect()
-    return sorted(r["m"] for r in rows if r["m"] is not None)
+def touched_partitions(df: DataFrame) -> list[Partition]:
+    """The distinct (month, bucket) partitions of a batch. Bounded by the
+    calendar times the bucket count, not by the number of rows, so the list is
+    safe to bring to the driver."""
+    rows = (df.select(trade_month(F.col("trade_date")).alias("m"), ticker_bucket(F.col("ticker")).alias("b"))
+            .distinct().collect())
+    return sorted((r["m"], r["b"]) for r in rows if r["m"] is not None)
 
 
 def materialise(df: DataFrame, label: str = "stage") -> tuple[DataFrame, str]:
@@ -103,16 +140,18 @@ def newest_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     these rows reads one partition instead of the whole table.
     """
     months = stored_months(spark, path)
-    return read_by_month(spark, path, schema, months[-1:]).drop(MONTH)
+    return read_by_month(spark, path, schema, months[-1:]).drop(*PARTITION_COLUMNS)
 
 
 @dataclass
 class UpsertResult:
-    """What an upsert did: rows in the batch after de-duplication, months rewritten."""
+    """What an upsert did: rows in the batch after de-duplication, months and
+    (month, bucket) partitions rewritten."""
 
     rows_upserted: int
     months_rewritten: int
     created: bool
+    partitions_rewritten: int = 0
 
 
 def upsert_raw_table(spark: SparkSession, path: str, batch: DataFrame,
@@ -120,30 +159,31 @@ def upsert_raw_table(spark: SparkSession, path: str, batch: DataFrame,
     """Create the raw table if absent, else upsert a batch on (ticker, trade_date).
 
     The batch is de-duplicated first (newest ``ingested_at`` wins) and kept
-    for the length of the upsert. Only the months that the batch touches are
-    read and rewritten; the merged months are staged once before they replace
+    for the length of the upsert. Only the (month, bucket) partitions that the
+    batch touches are read and rewritten; the merged rows are staged once before they replace
     the files they were read from.
     """
-    months = touched_months(batch)
-    if not months:
+    parts = touched_partitions(batch)
+    if not parts:
         return UpsertResult(0, 0, False)
+    months = sorted({m for m, _ in parts})
     deduped = dedupe_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not path_exists(spark, path):
             write_by_month(deduped, path)
-            return UpsertResult(deduped.count(), len(months), True)
-        existing = read_by_month(spark, path, schemas.RAW_PRICES, months).drop(MONTH)
+            return UpsertResult(deduped.count(), len(months), True, len(parts))
+        existing = read_by_month(spark, path, schemas.RAW_PRICES, parts=parts).drop(*PARTITION_COLUMNS)
         merged, staging = materialise(upsert(existing, deduped, batch_always_wins), "raw-merge")
         write_by_month(merged, path)
         remove_own_folder(spark, staging)
-        return UpsertResult(deduped.count(), len(months), False)
+        return UpsertResult(deduped.count(), len(months), False, len(parts))
     finally:
         deduped.unpersist()
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw table without its partition column."""
-    return read_by_month(spark, path, schemas.RAW_PRICES).drop(MONTH)
+    return read_by_month(spark, path, schemas.RAW_PRICES).drop(*PARTITION_COLUMNS)
 
 
 def fact_schema() -> T.StructType:
@@ -162,6 +202,6 @@ def fact_schema() -> T.StructType:
     return T.StructType(staged)
 
 
-def read_fact_table(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
-    """The price fact without its partition column."""
-    return read_by_month(spark, path, fact_schema(), months).drop(MONTH)
+def read_fact_table(spark: SparkSession, path: str, parts: list[Partition] | None = None) -> DataFrame:
+    """The price fact without its partition columns; with ``parts``, only those partitions."""
+    return read_by_month(spark, path, fact_schema(), parts=parts).drop(*PARTITION_COLUMNS)
