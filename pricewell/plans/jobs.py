@@ -195,11 +195,12 @@ def incremental_fact_merge(spark: SparkSession, fact_path: str, new_staged: Data
     cutoff = P.lookback_cutoff(storage.newest_rows(spark, fact_path, storage.fact_schema()), days)
     slice_fact = P.price_fact(P.lookback_slice(new_staged, cutoff)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parts = storage.touched_partitions(slice_fact)
+        n = storage.table_buckets(spark, fact_path, slice_fact)
+        parts = storage.touched_partitions(slice_fact, n)
         if parts:
             old = storage.read_fact_table(spark, fact_path, parts)
             merged, staging = storage.materialise(P.merge_fact(old, slice_fact), "fact-merge")
-            storage.write_by_month(merged, fact_path)
+            storage.write_by_month(merged, fact_path, buckets=n)
             storage.remove_own_folder(spark, staging)
     finally:
         slice_fact.unpersist()

@@ -32,40 +32,91 @@ from pricewell.session import new_work_dir, path_exists
 
 MONTH = "trade_month"
 BUCKET = "ticker_bucket"
-# Buckets per month: enough that one bucket of a month stays a few files on a
-# large table, few enough that a small table is not split into tiny files.
-TICKER_BUCKETS = 16
 PARTITION_COLUMNS = [MONTH, BUCKET]
+# Bytes of input per ticker bucket when a table is created: over a few years
+# of months that leaves a few hundred megabytes per (month, bucket) partition.
+BYTES_PER_BUCKET = 8 << 30
+MAX_BUCKETS = 1024
+BYTES_PER_ROW = 100
+
+
+def ticker_bucket(ticker: Column, buckets: int) -> Column:
+    """The partition value of a ticker: ``k-of-n`` with k a stable hash bucket
+    in [0, n). Carrying n in the value lets a later writer read the table's
+    bucket count from its folder names."""
+    k = F.pmod(F.xxhash64(ticker), F.lit(buckets))
+    return F.concat(k.cast("string"), F.lit(f"-of-{buckets}"))
+
+
+def buckets_for(df: DataFrame) -> int:
+    """Bucket count for a new table: the input's size over
+    :data:`BYTES_PER_BUCKET`, rounded up to a power of two, at most
+    :data:`MAX_BUCKETS`. A small table gets one bucket, so it is not split
+    into tiny files.
+
+    The size is Spark's estimate from the plan, which costs no job; only when
+    Spark has no estimate (a DataFrame built from local rows) are the rows
+    counted, at an assumed :data:`BYTES_PER_ROW`.
+    """
+    spark = df.sparkSession
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)).rstrip("bB"))
+    if size >= unknown:
+        size = df.count() * BYTES_PER_ROW
+    n = 1
+    while n < MAX_BUCKETS and n * BYTES_PER_BUCKET < size:
+        n *= 2
+    return n
+
+
+def stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count a stored table was created with, read from the name
+    of one bucket folder; None when the table has no partitions yet."""
+    months = stored_months(spark, path)
+    if not months:
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{MONTH}={months[0]}")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for st in fs.listStatus(hpath):
+        m = re.fullmatch(rf"{BUCKET}=\d+-of-(\d+)", st.getPath().getName())
+        if st.isDirectory() and m:
+            return int(m.group(1))
+    return None
 
 
-def ticker_bucket(ticker: Column, buckets: int = TICKER_BUCKETS) -> Column:
-    """A stable bucket number in [0, buckets) from a hash of the ticker."""
-    return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")
+def table_buckets(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """The stored table's bucket count, or the one a new table would get for ``df``."""
+    stored = stored_buckets(spark, path) if path_exists(spark, path) else None
+    return stored if stored is not None else buckets_for(df)
 
 
-def with_month(df: DataFrame) -> DataFrame:
+def with_month(df: DataFrame, buckets: int) -> DataFrame:
     """Adds the partition columns derived from trade_date and ticker."""
-    return df.withColumns({MONTH: trade_month(F.col("trade_date")), BUCKET: ticker_bucket(F.col("ticker"))})
+    return df.withColumns({MONTH: trade_month(F.col("trade_date")),
+                           BUCKET: ticker_bucket(F.col("ticker"), buckets)})
 
 
-def write_by_month(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_month(df: DataFrame, path: str, mode: str = "overwrite", buckets: int | None = None) -> None:
     """Write a table partitioned by trade month and ticker bucket.
 
-    The rebalance hint clusters rows by partition so each task writes few
-    files, while adaptive execution splits a partition that is too large for
-    one task and merges small ones.
+    Without ``buckets`` the count is the stored table's, or chosen from the
+    size of ``df`` for a new table. The rebalance hint clusters rows by
+    partition so each task writes few files, while adaptive execution splits a
+    partition that is too large for one task and merges small ones.
     """
-    (with_month(df).hint("rebalance", *PARTITION_COLUMNS)
+    n = buckets or table_buckets(df.sparkSession, path, df)
+    (with_month(df, n).hint("rebalance", *PARTITION_COLUMNS)
      .write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
-Partition = tuple[str, int]
+Partition = tuple[str, str]
 
 
 def partition_filter(parts: list[Partition]) -> Column:
     """A predicate on the partition columns selecting exactly ``parts``, one
     term per month, which Spark evaluates against the folder names."""
-    by_month: dict[str, list[int]] = {}
+    by_month: dict[str, list[str]] = {}
     for month, bucket in parts:
         by_month.setdefault(month, []).append(bucket)
     cond = F.lit(False)
@@ -79,7 +130,7 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType,
     """Read a partitioned table with its partition columns; with ``months`` or
     ``parts`` (month, bucket) only those partitions are read."""
     full = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.StringType()),
-                                               T.StructField(BUCKET, T.IntegerType())])
+                                               T.StructField(BUCKET, T.StringType())])
     df = spark.read.schema(full).parquet(path)
     if months is not None:
         df = df.filter(F.col(MONTH).isin(months))
@@ -88,11 +139,12 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
-def touched_partitions(df: DataFrame) -> list[Partition]:
+def touched_partitions(df: DataFrame, buckets: int) -> list[Partition]:
     """The distinct (month, bucket) partitions of a batch. Bounded by the
     calendar times the bucket count, not by the number of rows, so the list is
     safe to bring to the driver."""
-    rows = (df.select(trade_month(F.col("trade_date")).alias("m"), ticker_bucket(F.col("ticker")).alias("b"))
+    rows = (df.select(trade_month(F.col("trade_date")).alias("m"),
+                      ticker_bucket(F.col("ticker"), buckets).alias("b"))
             .distinct().collect())
     return sorted((r["m"], r["b"]) for r in rows if r["m"] is not None)
 
@@ -155,26 +207,28 @@ class UpsertResult:
 
 
 def upsert_raw_table(spark: SparkSession, path: str, batch: DataFrame,
-                     batch_always_wins: bool = True) -> UpsertResult:
+                     batch_always_wins: bool = True, buckets: int | None = None) -> UpsertResult:
     """Create the raw table if absent, else upsert a batch on (ticker, trade_date).
 
     The batch is de-duplicated first (newest ``ingested_at`` wins) and kept
     for the length of the upsert. Only the (month, bucket) partitions that the
     batch touches are read and rewritten; the merged rows are staged once before they replace
-    the files they were read from.
+    the files they were read from. ``buckets`` sets the bucket count of a
+    new table; a stored table keeps its own.
     """
-    parts = touched_partitions(batch)
+    n = buckets or table_buckets(spark, path, batch)
+    parts = touched_partitions(batch, n)
     if not parts:
         return UpsertResult(0, 0, False)
     months = sorted({m for m, _ in parts})
     deduped = dedupe_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not path_exists(spark, path):
-            write_by_month(deduped, path)
+            write_by_month(deduped, path, buckets=n)
             return UpsertResult(deduped.count(), len(months), True, len(parts))
         existing = read_by_month(spark, path, schemas.RAW_PRICES, parts=parts).drop(*PARTITION_COLUMNS)
         merged, staging = materialise(upsert(existing, deduped, batch_always_wins), "raw-merge")
-        write_by_month(merged, path)
+        write_by_month(merged, path, buckets=n)
         remove_own_folder(spark, staging)
         return UpsertResult(deduped.count(), len(months), False, len(parts))
     finally:

@@ -210,19 +210,29 @@ def test_upsert_rewrites_only_the_touched_ticker_buckets(spark, tmp_path):
     from pricewell.plans import storage
     names = ["AAAAA", "BBBBB", "CCCCC", "DDDDD", "EEEEE"]
     buckets = {r.t: r.b for r in spark.createDataFrame([(n,) for n in names], "t string")
-               .select("t", storage.ticker_bucket(F.col("t")).alias("b")).collect()}
+               .select("t", storage.ticker_bucket(F.col("t"), 16).alias("b")).collect()}
     a = names[0]
     b = next(n for n in names if buckets[n] != buckets[a])
     path = str(tmp_path / "raw")
-    storage.upsert_raw_table(spark, path, loads_df(spark, [(t, d, 10.0, 0) for t in (a, b) for d in range(3)]))
+    storage.upsert_raw_table(spark, path, loads_df(spark, [(t, d, 10.0, 0) for t in (a, b) for d in range(3)]),
+                             buckets=16)
+    assert storage.stored_buckets(spark, path) == 16
 
     def files(ticker):
         folder = os.path.join(path, "trade_month=2026-01", f"ticker_bucket={buckets[ticker]}")
         return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
 
     before_b = files(b)
+    # A later batch keeps the stored bucket count, whatever its own size.
     result = storage.upsert_raw_table(spark, path, loads_df(spark, [(a, 1, 11.0, 5)]))
     assert (result.months_rewritten, result.partitions_rewritten) == (1, 1)
     assert files(b) == before_b
     rows = {(r.ticker, r.trade_date.day, r.close) for r in storage.read_raw_table(spark, path).collect()}
     assert (a, 6, 11.0) in rows and (a, 6, 10.0) not in rows and len(rows) == 6
+
+
+def test_small_tables_get_one_bucket(spark, tmp_path):
+    from pricewell.plans import storage
+    path = str(tmp_path / "fact")
+    storage.write_by_month(P.price_fact(P.prices_stage(six_sessions(spark))), path)
+    assert storage.stored_buckets(spark, path) == 1
