@@ -84,7 +84,7 @@ class PriceInputs:
 
 
 @contextmanager
-def shared_prices(spark: SparkSession, data_dir: str) -> Iterator[PriceInputs]:
+def shared_prices(spark: SparkSession, data_dir: str, keep_returns: bool = True) -> Iterator[PriceInputs]:
     """Stage the raw loads once for a job with many outputs.
 
     Each check or mart built from the loads would otherwise repeat the
@@ -93,16 +93,21 @@ def shared_prices(spark: SparkSession, data_dir: str) -> Iterator[PriceInputs]:
     Spark from reusing one exchange. Here the staged rows are written once and
     re-read, and the daily returns are persisted: their partitioning by ticker
     is kept, so the latest-row and volatility windows of every mart reuse it.
+    A job that never reads the returns passes ``keep_returns=False``.
     """
     raw = loads(spark, data_dir)
     st, folder = storage.materialise(P.prices_stage(raw), "staged")
-    rets = S.daily_returns(st).persist(StorageLevel.MEMORY_AND_DISK)
+    rets = S.daily_returns(st)
+    if keep_returns:
+        rets = rets.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Filled once, before the job's branches read it side by side.
-        rets.count()
+        if keep_returns:
+            # Filled once, before the job's branches read it side by side.
+            rets.count()
         yield PriceInputs(raw, instruments(spark, data_dir), st, rets)
     finally:
-        rets.unpersist()
+        if keep_returns:
+            rets.unpersist()
         storage.remove_own_folder(spark, folder)
 
 
@@ -114,10 +119,10 @@ def lazy_prices(spark: SparkSession, data_dir: str) -> PriceInputs:
 
 
 def on_shared_prices(spark: SparkSession, data_dir: str, label: str,
-                     build: Callable[[PriceInputs], DataFrame]) -> DataFrame:
+                     build: Callable[[PriceInputs], DataFrame], keep_returns: bool = True) -> DataFrame:
     """Run ``build`` over inputs staged once and return its result, written
     to a fresh folder so that it no longer depends on the shared inputs."""
-    with shared_prices(spark, data_dir) as inputs:
+    with shared_prices(spark, data_dir, keep_returns) as inputs:
         result, _ = storage.materialise(build(inputs), label)
     return result
 
@@ -228,10 +233,16 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.dateti
 
 def check_completeness(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                        days: int = DEFAULT_LOOKBACK_DAYS, all_staged: DataFrame | None = None) -> DataFrame:
-    """Staged ticker-days missing from the fact after an incremental load."""
-    st = staged(spark, data_dir) if all_staged is None else all_staged
-    fact = fact_incremental_merge(spark, data_dir, cutoff, days, st)
-    return Q.check_completeness(st, fact)
+    """Staged ticker-days missing from the fact after an incremental load.
+
+    The staged rows feed both the merge and the comparison, so on its own the
+    job stages them once (see :func:`shared_prices`).
+    """
+    def missing(st: DataFrame) -> DataFrame:
+        return Q.check_completeness(st, fact_incremental_merge(spark, data_dir, cutoff, days, st))
+    if all_staged is not None:
+        return missing(all_staged)
+    return on_shared_prices(spark, data_dir, "completeness", lambda p: missing(p.staged), keep_returns=False)
 
 
 def late_correction_audit(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
@@ -241,7 +252,7 @@ def late_correction_audit(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     def build(p: PriceInputs) -> DataFrame:
         fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged)
         return Q.late_corrections(p.staged, fact)
-    return on_shared_prices(spark, data_dir, "late-corrections", build)
+    return on_shared_prices(spark, data_dir, "late-corrections", build, keep_returns=False)
 
 
 def backfill_impact(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
@@ -251,7 +262,7 @@ def backfill_impact(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DE
     def build(p: PriceInputs) -> DataFrame:
         fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged)
         return Q.backfill_impact(Q.late_corrections(p.staged, fact))
-    return on_shared_prices(spark, data_dir, "backfill-impact", build)
+    return on_shared_prices(spark, data_dir, "backfill-impact", build, keep_returns=False)
 
 
 # ---------------------------------------------------------------------------
