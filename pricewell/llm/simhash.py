@@ -18,7 +18,10 @@ Copies share one fingerprint, so groups of copies never form pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,8 @@ from pricewell.llm.tables import components, saved
 BITS = 64
 #: Children of an index node, and the most fingerprints of a route that one task takes as one piece.
 FAN_OUT, PIECE = 16, 8192
+#: About as many fingerprints of small routes are searched together; pairs compared at once.
+TASK_ROWS, MOST_PAIRS = 4096, 1 << 20
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -71,34 +76,53 @@ def gray_rank(prints: np.ndarray) -> np.ndarray:
     return rank
 
 
-def gray_index(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Levels of (pattern, mask) from the Gray-sorted fingerprints up to one root; a node's
-    mask has the bits that everything below it shares."""
-    levels = [(prints, np.full(len(prints), 2**64 - 1, np.uint64))]
-    while len(levels[-1][0]) > 1:
-        pattern, mask = levels[-1]
-        at = np.arange(0, len(pattern), FAN_OUT)
-        ones = np.bitwise_and.reduceat(pattern & mask, at)
-        some = np.bitwise_or.reduceat(pattern & mask, at)
-        shared = np.bitwise_and.reduceat(mask, at) & ~(ones ^ some)
-        levels.append((ones & shared, shared))
-    return levels
-
-
-def within(queries: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All (query, fingerprint) positions at most ``distance`` bits apart, in bounded batches."""
-    for k in range(0, len(queries), 256):
-        query, node = np.arange(k, min(k + 256, len(queries))), None
-        for pattern, mask in reversed(levels):
-            if node is None:
-                node = np.zeros(len(query), np.int64)
-            else:
+@dataclass
+class GrayIndex:
+    """Hierarchies over several runs of fingerprints at once, one per run.
+
+    ``levels`` go from the fingerprints up to one root per run; each has a
+    pattern and a mask per node, and per run its first node and number of nodes. A node's mask has
+    the bits that everything below it shares.
+    """
+
+    order: np.ndarray
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+
+def gray_index(prints: np.ndarray, run: np.ndarray, n_runs: int) -> GrayIndex:
+    """Index ``prints``, each in its ``run`` (0 to ``n_runs`` - 1), sorted by Gray rank within it."""
+    order = np.lexsort((gray_rank(prints), run))
+    counts = np.bincount(run, minlength=n_runs)
+    pattern, mask = prints[order], np.full(len(prints), 2**64 - 1, np.uint64)
+    levels = []
+    while True:
+        levels.append((pattern, mask, np.cumsum(counts) - counts, counts))
+        if counts.max(initial=0) <= 1:
+            return GrayIndex(order, levels)
+        above = -(-counts // FAN_OUT)
+        owner = np.repeat(np.arange(n_runs), above)
+        at = levels[-1][2][owner] + (np.arange(len(owner)) - (np.cumsum(above) - above)[owner]) * FAN_OUT
+        ones, some = np.bitwise_and.reduceat(pattern, at), np.bitwise_or.reduceat(pattern, at)
+        mask = np.bitwise_and.reduceat(mask, at) & ~(ones ^ some)
+        pattern, counts = ones & mask, above
+
+
+def within(queries: np.ndarray, run: np.ndarray, index: GrayIndex, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs (query, indexed fingerprint of its run) at most ``distance`` bits apart, in bounded batches."""
+    size = index.levels[0][3][run]
+    batch = np.cumsum(size) // MOST_PAIRS
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(queries)]):
+        query = np.arange(start, end)
+        node = np.zeros(len(query), np.int64)
+        for k, (pattern, mask, first, count) in enumerate(reversed(index.levels)):
+            if k:
                 query, node = np.repeat(query, FAN_OUT), (node[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
-                there = node < len(pattern)
-                query, node = query[there], node[there]
-            near = np.bitwise_count((queries[query] ^ pattern[node]) & mask[node]) <= distance
-            query, node = query[near], node[near]
-        yield query, node
+            there = node < count[run[query]]
+            query, node = query[there], node[there]
+            at = first[run[query]] + node
+            near = np.bitwise_count((queries[query] & mask[at]) ^ pattern[at]) <= distance
+            query, node, at = query[near], node[near], at[near]
+        yield query, index.order[at]
 
 
 def _forest(a: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]], b: np.ndarray) -> pd.DataFrame:
@@ -123,7 +147,8 @@ def _forest(a: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]], b: np
 
 def _routes(prints: DataFrame, distance: int) -> DataFrame:
     """Each fingerprint once per bit range, keyed by the range and its bits there."""
-    cuts = [round(k * BITS / (distance + 1)) for k in range(distance + 2)]
+    parts = max(distance, 1) + 1
+    cuts = [round(k * BITS / parts) for k in range(parts + 1)]
     keys = [F.struct(F.lit(k).alias("part"), F.expr(f"shiftrightunsigned(fp, {a})").bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
             for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     return prints.select("fp", F.explode(F.array(*keys)).alias("route")).select("fp", "route.part", "route.bits")
@@ -136,26 +161,22 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     crowded = sizes.where(F.col("count") > PIECE).select("part", "bits", F.ceil(F.col("count") / PIECE).alias("cuts"))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, one in group.groupby(["part", "bits"]):
-            if len(one) > 1:
-                prints = one.fp.to_numpy().view(np.uint64)
-                prints = prints[np.argsort(gray_rank(prints))]
-                found.append(_forest(prints.view(np.int64), within(prints, gray_index(prints), distance), prints.view(np.int64)))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        prints = group.fp.to_numpy().view(np.uint64)
+        route = np.unique(group.part.to_numpy().astype(np.int64) << 58 | group.bits.to_numpy(), return_inverse=True)[1]
+        index = gray_index(prints, route, route.max() + 1)
+        return _forest(group.fp.to_numpy(), within(prints, route, index, distance), group.fp.to_numpy())
 
     def search_two(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        left, right = (group.fp[group.side == k].to_numpy().view(np.uint64) for k in (0, 1))
+        left, right = (group.fp[group.side == k].to_numpy() for k in (0, 1))
         right = left if key[2] == key[3] else right
-        right = right[np.argsort(gray_rank(right))]
-        if not len(left) or not len(right):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        return _forest(left.view(np.int64), within(left, gray_index(right), distance), right.view(np.int64))
+        run = np.zeros(max(len(left), len(right)), np.int64)
+        index = gray_index(right.view(np.uint64), run[:len(right)], 1)
+        return _forest(left, within(left.view(np.uint64), run[:len(left)], index, distance), right)
 
     # Routes of ordinary size: many share one task, which a hash of the route picks.
     small = routes.join(crowded, ["part", "bits"], "left_anti")
-    n = F.pmod(F.xxhash64("part", "bits"), F.lit(4096))
-    links = small.groupBy(n.alias("task")).applyInPandas(search, "a long, b long")
+    groups = math.ceil((sizes.agg(F.sum("count")).first()[0] or 1) / TASK_ROWS)
+    links = small.groupBy(F.pmod(F.xxhash64("part", "bits"), F.lit(groups)).alias("task")).applyInPandas(search, "a long, b long")
     if not crowded.limit(1).count():
         return links
     # Crowded routes: each piece meets each other piece once, in a task of its own.

@@ -231,3 +231,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                         [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))})
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, toxicity double, passages {PASSAGES}")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """``documents`` without the rows whose toxicity reaches ``threshold``; all columns stay and nothing is shuffled."""
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
+    text = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ToxicityModel(**shared.value)
+        for batch in batches:
+            clean = [model.probability(_totals(found, words.counts, model)) < threshold
+                     for _, words, found in _scan(batch.column(text), model)]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *clean])))
+    return documents.mapInArrow(keep, documents.schema)
