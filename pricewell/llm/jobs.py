@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.llm import mixing, piece_codec, secrets, simhash, toxicity
+from pricewell.llm import bit_sliced, mixing, page_text, piece_codec, secrets, sharding, simhash, suffix_tree, toxicity, vector_links
 from pricewell.llm.tables import read_documents
 
 
@@ -65,3 +65,43 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = piece_codec.decode_pieces(piece_codec.encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"), model), model)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into 40 shards of near-equal bytes, tokens and rows."""
+    packed = sharding.shard_documents(read_documents(spark, data_dir), 40)
+    return packed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_pages(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _finite(vectors: DataFrame) -> DataFrame:
+    """Vectors without null, NaN or infinite components."""
+    sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    return vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & F.coalesce(F.forall("embedding", sound), F.lit(False)))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products, in steps of 1/1024, for every hundredth vector against all."""
+    vectors = _finite(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    steps = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long")).alias("values"))
+    return bit_sliced.top_products(steps, F.col("vec_id") % 100 == 0, 10)
+
+
+def suffix_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree learned from six sevenths of them."""
+    documents = read_documents(spark, data_dir)
+    tree, words = suffix_tree.fit_suffix_tree(documents.where(_fold(7) != 2))
+    return suffix_tree.score_texts(documents, tree, words).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors with a cosine of 0.9 or more, as link counts and classes; one vector of each class is kept."""
+    linked = vector_links.vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.9)
+    return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
