@@ -45,8 +45,8 @@ MANIFEST = T.StructType([T.StructField("nodes", T.MapType(T.StringType(), NODE))
 
 def parse_json_object(text: Column, schema: T.StructType) -> Column:
     """Parsed JSON object, or NULL when the text is NULL, malformed or not an object."""
-    valid = F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{")
-    return F.when(valid, F.from_json(text, schema))
+    # The keys of an object are found whatever its size; strings in it may be as long as a column holds.
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema, {"maxStringLen": str(2**31 - 1)}))
 
 
 def parsed_runs(runs: DataFrame) -> DataFrame:

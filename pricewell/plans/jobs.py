@@ -9,6 +9,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from pricewell.plans import storage
 from pricewell.session import new_work_dir
 from pricewell.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 DEFAULT_CUTOFF = dt.datetime(2026, 7, 1)
 DEFAULT_LOOKBACK_DAYS = 30
 DEFAULT_NOW = dt.datetime(2027, 1, 3)
@@ -147,13 +150,17 @@ def bars_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_ingest_batch(spark: SparkSession, data_dir: str, raw_path: str | None = None) -> DataFrame:
     """Land every vendor feed file into a raw table and return the table.
 
-    Sanitised bars are de-duplicated by newest landing time and upserted; the
-    rows upserted and the rejected bars per ticker are available through
-    :func:`feed_ingest_report`.
+    Sanitised bars are de-duplicated by newest landing time and upserted. The
+    rows upserted, the rows the table then holds and the rejected bars are logged;
+    :func:`feed_ingest_report` gives them, with the rejected bars per ticker, as values.
     """
     path = raw_path or new_work_dir(spark, "raw") + "/raw_prices"
-    feed_ingest_report(spark, data_dir, path)
-    return storage.read_raw_table(spark, path)
+    result, rejected = feed_ingest_report(spark, data_dir, path)
+    table = storage.read_raw_table(spark, path)
+    dropped = rejected.agg(F.sum("rejected"), F.count("*")).first()
+    LOG.info("feed: %d rows upserted, %d rows in the table, %d bars of %d tickers rejected",
+             result.rows_upserted, table.count(), dropped[0] or 0, dropped[1])
+    return table
 
 
 def feed_ingest_report(spark: SparkSession, data_dir: str, raw_path: str) -> tuple[storage.UpsertResult, DataFrame]:
@@ -169,18 +176,22 @@ def raw_upsert(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT
     loads into it; the batch wins every key it holds."""
     path = new_work_dir(spark, "raw") + "/raw_prices"
     storage.upsert_raw_table(spark, path, loads_before(spark, data_dir, cutoff))
-    storage.upsert_raw_table(spark, path, loads_since(spark, data_dir, cutoff))
-    return storage.read_raw_table(spark, path)
+    result = storage.upsert_raw_table(spark, path, loads_since(spark, data_dir, cutoff))
+    table = storage.read_raw_table(spark, path)
+    LOG.info("loads: %d rows upserted, %d rows in the table", result.rows_upserted, table.count())
+    return table
 
 
 def prices_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(spark, data_dir)
 
 
-def price_fact_build(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
-    """Build the full price fact and write it partitioned by trade month."""
+def price_fact_build(spark: SparkSession, data_dir: str, fact_path: str | None = None,
+                     buckets: int = storage.DEFAULT_BUCKETS) -> DataFrame:
+    """Build the full price fact and write it partitioned by trade month and ``buckets``
+    ticker buckets; a table already at ``fact_path`` is replaced as a whole."""
     path = fact_path or new_work_dir(spark, "fact") + "/fct_prices"
-    storage.write_by_month(P.price_fact(staged(spark, data_dir)), path)
+    storage.write_by_month(P.price_fact(staged(spark, data_dir)), path, buckets)
     return storage.read_fact_table(spark, path)
 
 
@@ -192,21 +203,19 @@ def incremental_fact_merge(spark: SparkSession, fact_path: str, new_staged: Data
     (month, ticker bucket) partitions the slice touches are read and rewritten. Rerunning with the same
     input changes nothing.
     """
-    from pricewell.session import path_exists
-    if not path_exists(spark, fact_path):
+    storage.finish_merges(spark, fact_path)
+    if not storage.stored_months(spark, fact_path):
         storage.write_by_month(P.price_fact(new_staged), fact_path)
         return storage.read_fact_table(spark, fact_path)
     # The newest date lies in the newest month partition: read only that one.
     cutoff = P.lookback_cutoff(storage.newest_rows(spark, fact_path, storage.fact_schema()), days)
     slice_fact = P.price_fact(P.lookback_slice(new_staged, cutoff)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = storage.table_buckets(spark, fact_path, slice_fact)
+        n = storage.table_buckets(spark, fact_path)
         parts = storage.touched_partitions(slice_fact, n)
         if parts:
             old = storage.read_fact_table(spark, fact_path, parts)
-            merged, staging = storage.materialise(P.merge_fact(old, slice_fact), "fact-merge")
-            storage.write_by_month(merged, fact_path, buckets=n)
-            storage.remove_own_folder(spark, staging)
+            storage.replace_partitions(P.merge_fact(old, slice_fact), fact_path, n)
     finally:
         slice_fact.unpersist()
     return storage.read_fact_table(spark, fact_path)
@@ -533,16 +542,17 @@ def claims_check_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All claim failures; the drafts are matched once and their claims stored for both kinds of checks."""
     from pricewell.operators import audit
-    return audit.claim_failures(read_table(spark, data_dir, "report_drafts"),
-                                read_table(spark, data_dir, "report_evidence"))
+    drafts = read_table(spark, data_dir, "report_drafts")
+    claims, _ = storage.materialise(audit.draft_claims(drafts), "claims")
+    return audit.claim_failures(drafts, read_table(spark, data_dir, "report_evidence"), claims)
 
 
 def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricewell.operators import audit
     drafts = read_table(spark, data_dir, "report_drafts")
-    failures = audit.claim_failures(drafts, read_table(spark, data_dir, "report_evidence"))
-    return audit.publication_gate(drafts, failures, read_table(spark, data_dir, "claim_verdicts"))
+    return audit.publication_gate(drafts, claim_failures(spark, data_dir), read_table(spark, data_dir, "claim_verdicts"))
 
 
 def answers_grade(spark: SparkSession, data_dir: str) -> DataFrame:

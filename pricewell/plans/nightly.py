@@ -8,7 +8,9 @@ depend on it, and every node reports its status.
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -23,6 +25,8 @@ from pricewell.operators import series as S
 from pricewell.plans import storage
 from pricewell.plans.jobs import DEFAULT_LOOKBACK_DAYS, incremental_fact_merge
 
+LOG = logging.getLogger(__name__)
+
 NODES = ["staged", "fact", "returns", "movers", "momentum", "portfolio_bias", "sector_overview"]
 MARTS = ["movers", "momentum", "portfolio_bias", "sector_overview"]
 NODE_REPORT = T.StructType([
@@ -53,14 +57,22 @@ class BuildState:
         except Exception as exc:  # a node that cannot run is reported, not raised
             self.status[node], self.rows[node] = "error", None
             self.errors[node] = f"{type(exc).__name__}: {exc}"
+            LOG.warning("%s can't run: %s", node, exc)
             return None
         self.status[node], self.rows[node] = "success", n
         return df
 
 
-def _passes(violations: DataFrame) -> bool:
-    """True when a check finds no violation (stops at the first one)."""
-    return len(violations.limit(1).collect()) == 0
+    def passes(self, node: str, *checks: Callable[[], DataFrame]) -> bool:
+        """True when no check of ``node`` finds a violation (each stops at the first one).
+
+        A check that cannot run counts as failed; its error is kept and logged."""
+        try:
+            return all(not check().limit(1).collect() for check in checks)
+        except Exception as exc:
+            self.errors[node] = f"{type(exc).__name__}: {exc}"
+            LOG.warning("checks of %s can't run: %s", node, exc)
+            return False
 
 
 def marts_refresh(spark: SparkSession, raw: DataFrame, instruments: DataFrame, out_dir: str,
@@ -77,17 +89,15 @@ def marts_refresh(spark: SparkSession, raw: DataFrame, instruments: DataFrame, o
     staged = P.prices_stage(raw).persist(StorageLevel.MEMORY_AND_DISK)
     state.run("staged", lambda: (staged, staged.count()))
 
-    fact_checks_pass = state.ok("staged") and all(_passes(v) for v in [
-        Q.check_not_null(staged, "ticker", "staged"),
-        Q.check_not_null(staged, "trade_date", "staged"),
-        Q.check_not_null(staged, "close_price", "staged"),
-        Q.check_positive_close(staged),
-    ])
-    dim_checks_pass = all(_passes(v) for v in [
-        Q.check_unique(instruments, "ticker", "instruments"),
-        Q.check_accepted_values(instruments, "sector", Q.ACCEPTED_SECTORS),
-        Q.check_accepted_values(instruments, "asset_class", Q.ACCEPTED_ASSET_CLASSES),
-    ])
+    fact_checks_pass = state.ok("staged") and state.passes(
+        "fact",
+        *[lambda c=c: Q.check_not_null(staged, c, "staged") for c in ("ticker", "trade_date", "close_price")],
+        lambda: Q.check_positive_close(staged))
+    dim_checks_pass = state.passes(
+        "instruments",
+        lambda: Q.check_unique(instruments, "ticker", "instruments"),
+        lambda: Q.check_accepted_values(instruments, "sector", Q.ACCEPTED_SECTORS),
+        lambda: Q.check_accepted_values(instruments, "asset_class", Q.ACCEPTED_ASSET_CLASSES))
 
     def build_fact():
         fact = incremental_fact_merge(spark, f"{out}/fct_prices", staged, days)
@@ -95,11 +105,11 @@ def marts_refresh(spark: SparkSession, raw: DataFrame, instruments: DataFrame, o
 
     fact = state.run("fact", build_fact, requires=("staged",), gates=fact_checks_pass)
 
-    returns_gate = fact is not None and all(_passes(v) for v in [
-        Q.check_unique(fact, "price_key", "fact"),
-        Q.check_relationships(fact, "ticker", instruments, "ticker"),
-        Q.check_completeness(staged, fact),
-    ])
+    returns_gate = fact is not None and state.passes(
+        "returns",
+        lambda: Q.check_unique(fact, "price_key", "fact"),
+        lambda: Q.check_relationships(fact, "ticker", instruments, "ticker"),
+        lambda: Q.check_completeness(staged, fact))
 
     def build_returns():
         rets = S.daily_returns(fact).persist(StorageLevel.MEMORY_AND_DISK)
@@ -148,7 +158,8 @@ def table_profile(tables: dict[str, tuple[str, DataFrame]]) -> DataFrame:
 
 def _decimal_text(c):
     """A rounded double as text in its shortest plain form (no exponent)."""
-    small = (F.abs(c) < F.lit(1e-3)) & (c != F.lit(0.0))
+    # Spark's own text form has an exponent below 0.001 and from ten million on.
+    small = ((F.abs(c) < F.lit(1e-3)) | (F.abs(c) >= F.lit(1e7))) & (c != F.lit(0.0)) & ~F.isnan(c)
     plain = F.regexp_replace(F.regexp_replace(F.format_number(c, 10), ",", ""), r"\.?0+$", "")
     return F.when(small, plain).otherwise(c.cast("string"))
 
@@ -202,11 +213,11 @@ def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str, limit
     were actually cut. This guards against accidents; it is not access control.
     """
     text = sql.strip().rstrip(";")
-    if not READ_ONLY_START.match(text) or ";" in text:
+    if not READ_ONLY_START.match(text):
         raise ValueError("only a single SELECT or WITH statement is allowed")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    capped = spark.sql(f"SELECT * FROM ({text}) AS q LIMIT {int(limit) + 1}")
+    capped = spark.sql(f"SELECT * FROM ({text}\n) AS q LIMIT {int(limit) + 1}")
     w = Window.orderBy(F.lit(1))
     # The window spans at most limit + 1 rows, the cap fetched above.
     numbered = capped.withColumn("_n", F.row_number().over(w)).withColumn("_total", F.count(F.lit(1)).over(Window.partitionBy()))

@@ -582,45 +582,11 @@ select report_id,
 from (select distinct report_id, text from report_drafts) d
 """
 
-_MARKER = r"<!--\s*generated-from:\s*(\w+)\s*-->"
-REPORT_LATEST_SQL = f"""
-with newest as (
-  select * from (select *, row_number() over (partition by series order by file_name desc, body desc) as rn
-                 from report_files) t where rn = 1
-),
-kept as (
-  select series, file_name, body from newest
-  where regexp_matches(body, '{_MARKER}') and lower(regexp_extract(body, '{_MARKER}', 1)) = 'offline'
-),
-trimmed as (
-  select series, file_name,
-         split_part(regexp_replace(regexp_replace(regexp_replace(body, '^#\\s+.*?\\n', ''), '{_MARKER}', '', 'g'),
-                                   '(?s)\\n-{{3,}}\\s*\\n.*', ''), '## Evidence: queries run', 1) as body
-  from kept
-)
-select series, left(file_name, 10) as report_date, regexp_replace(body, '^\\s+|\\s+$', '', 'g') as body from trimmed
-"""
-
-_WS = r"[\s\x{0B}\x{85}\p{Z}]"
-_TITLE = r"(?is)<title[^>]*>(.*?)</title>"
-_DESC = r"""(?is)<meta\s+name=["']description["']\s+content=["'](.*?)["']"""
-PAGE_METADATA_SQL = f"""
-with h as (select page_id, url, left(html, 4096) as head from pages)
-select page_id,
-       case when regexp_matches(head, $t${_TITLE}$t$)
-            then trim(regexp_replace(regexp_extract(head, $t${_TITLE}$t$, 1), '{_WS}+', ' ', 'g'))
-            else replace(regexp_replace(regexp_extract(url, '[^/]*$'), '\\.html$', ''), '-', ' ') end as title,
-       case when regexp_matches(head, $d${_DESC}$d$)
-            then trim(regexp_replace(regexp_extract(head, $d${_DESC}$d$, 1), '{_WS}+', ' ', 'g'))
-            else '' end as description
-from h
-"""
-
 RUN_FAILURES_SQL = """
 with parsed as (
   select run_id,
-         case when json_valid(results_json) and ltrim(results_json) like '{%' then results_json end as r,
-         case when json_valid(manifest_json) and ltrim(manifest_json) like '{%' then manifest_json end as m
+         case when json_valid(results_json) and json_type(results_json) = 'OBJECT' then results_json end as r,
+         case when json_valid(manifest_json) and json_type(manifest_json) = 'OBJECT' then manifest_json end as m
   from run_artifacts
 ),
 res as (
@@ -670,8 +636,6 @@ union all select 'sector_overview', 'table', (select count(*) from ({SECTOR_OVER
 
 MORE_SQL.update({
     "text_normalize": TEXT_NORMALIZE_SQL,
-    "report_latest": REPORT_LATEST_SQL,
-    "page_metadata": PAGE_METADATA_SQL,
     "run_failures": RUN_FAILURES_SQL,
     "table_profile": TABLE_PROFILE_SQL,
 })

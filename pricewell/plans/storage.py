@@ -8,17 +8,17 @@ than a year) rewrites a few buckets of those months rather than whole months
 of every ticker.
 
 Parquet has no MERGE, so a merge reads every row of each touched partition,
-writes the merged rows once to a staging folder under the shared checkpoint
-folder (which cuts the lineage to the files about to be replaced) and
-overwrites those partitions from it with dynamic partition overwrite. Other
-partitions are left as they are. A rewrite is not atomic across partitions:
-run one writer per table and replay the batch after a failure; the merge is
-idempotent, so a replay converges to the same table.
+writes the merged rows once to a hidden folder inside the table and overwrites
+those partitions from it. Other partitions are left as they are. Spark deletes
+old files before it moves new ones in, so a crash in between would lose stored
+rows; they still lie in the hidden folder, from which the next merge into the
+table first completes the interrupted one. Run one writer per table.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,11 +33,11 @@ from pricewell.session import new_work_dir, path_exists
 MONTH = "trade_month"
 BUCKET = "ticker_bucket"
 PARTITION_COLUMNS = [MONTH, BUCKET]
-# Bytes of input per ticker bucket when a table is created: over a few years
-# of months that leaves a few hundred megabytes per (month, bucket) partition.
-BYTES_PER_BUCKET = 8 << 30
-MAX_BUCKETS = 1024
-BYTES_PER_ROW = 100
+# Ticker buckets of a new table unless its creator names a number. About one
+# per gigabyte that a month holds keeps partitions at a size one task rewrites.
+DEFAULT_BUCKETS = 4
+# Merged rows wait in folders of this prefix and the table's bucket count, which readers of the table skip.
+PENDING, APPLIED = "_merge-", "_applied"
 
 
 def ticker_bucket(ticker: Column, buckets: int) -> Column:
@@ -48,27 +48,6 @@ def ticker_bucket(ticker: Column, buckets: int) -> Column:
     return F.concat(k.cast("string"), F.lit(f"-of-{buckets}"))
 
 
-def buckets_for(df: DataFrame) -> int:
-    """Bucket count for a new table: the input's size over
-    :data:`BYTES_PER_BUCKET`, rounded up to a power of two, at most
-    :data:`MAX_BUCKETS`. A small table gets one bucket, so it is not split
-    into tiny files.
-
-    The size is Spark's estimate from the plan, which costs no job; only when
-    Spark has no estimate (a DataFrame built from local rows) are the rows
-    counted, at an assumed :data:`BYTES_PER_ROW`.
-    """
-    spark = df.sparkSession
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)).rstrip("bB"))
-    if size >= unknown:
-        size = df.count() * BYTES_PER_ROW
-    n = 1
-    while n < MAX_BUCKETS and n * BYTES_PER_BUCKET < size:
-        n *= 2
-    return n
-
-
 def stored_buckets(spark: SparkSession, path: str) -> int | None:
     """The bucket count a stored table was created with, read from the name
     of one bucket folder; None when the table has no partitions yet."""
@@ -85,10 +64,9 @@ def stored_buckets(spark: SparkSession, path: str) -> int | None:
     return None
 
 
-def table_buckets(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """The stored table's bucket count, or the one a new table would get for ``df``."""
-    stored = stored_buckets(spark, path) if path_exists(spark, path) else None
-    return stored if stored is not None else buckets_for(df)
+def table_buckets(spark: SparkSession, path: str, new: int = DEFAULT_BUCKETS) -> int:
+    """The stored table's bucket count, or ``new`` for one that has no partitions yet."""
+    return stored_buckets(spark, path) or new
 
 
 def with_month(df: DataFrame, buckets: int) -> DataFrame:
@@ -97,17 +75,49 @@ def with_month(df: DataFrame, buckets: int) -> DataFrame:
                            BUCKET: ticker_bucket(F.col("ticker"), buckets)})
 
 
-def write_by_month(df: DataFrame, path: str, mode: str = "overwrite", buckets: int | None = None) -> None:
+def write_by_month(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, only_touched: bool = False) -> None:
     """Write a table partitioned by trade month and ticker bucket.
 
-    Without ``buckets`` the count is the stored table's, or chosen from the
-    size of ``df`` for a new table. The rebalance hint clusters rows by
-    partition so each task writes few files, while adaptive execution splits a
-    partition that is too large for one task and merges small ones.
+    The whole table is replaced, or, with ``only_touched``, the partitions
+    that ``df`` has rows in; either holds whatever overwrite mode the session
+    is set to. The rebalance hint clusters rows by partition so each task
+    writes few files, while adaptive execution splits a partition that is too
+    large for one task and merges small ones.
+    """
+    (with_month(df, buckets).hint("rebalance", *PARTITION_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_touched else "static")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
+def replace_partitions(merged: DataFrame, path: str, buckets: int) -> None:
+    """Replace the partitions of ``merged``, which may read from the same table."""
+    spark = merged.sparkSession
+    staging = f"{path.rstrip('/')}/{PENDING}{buckets}-{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    write_by_month(spark.read.schema(merged.schema).parquet(staging), path, buckets, only_touched=True)
+    remove_own_folder(spark, staging)
+
+
+def finish_merges(spark: SparkSession, path: str) -> int:
+    """Complete merges into the table that were interrupted while replacing partitions.
+
+    A folder of merged rows that was written whole is applied again and then
+    marked as applied; it is left in place, since this run did not make it.
+    Returns the number of merges completed.
     """
-    n = buckets or table_buckets(df.sparkSession, path, df)
-    (with_month(df, n).hint("rebalance", *PARTITION_COLUMNS)
-     .write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = 0
+    for entry in (fs.listStatus(root) if fs.exists(root) else []):
+        folder = entry.getPath()
+        inside = lambda name: fs.exists(jvm.org.apache.hadoop.fs.Path(folder, name))
+        if folder.getName().startswith(PENDING) and inside("_SUCCESS") and not inside(APPLIED):
+            rows = spark.read.parquet(folder.toString())
+            write_by_month(rows, path, int(folder.getName().split("-")[1]), only_touched=True)
+            fs.create(jvm.org.apache.hadoop.fs.Path(folder, APPLIED)).close()
+            done += 1
+    return done
 
 
 Partition = tuple[str, str]
@@ -131,7 +141,7 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType,
     ``parts`` (month, bucket) only those partitions are read."""
     full = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.StringType()),
                                                T.StructField(BUCKET, T.StringType())])
-    df = spark.read.schema(full).parquet(path)
+    df = spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
     if months is not None:
         df = df.filter(F.col(MONTH).isin(months))
     if parts is not None:
@@ -207,30 +217,28 @@ class UpsertResult:
 
 
 def upsert_raw_table(spark: SparkSession, path: str, batch: DataFrame,
-                     batch_always_wins: bool = True, buckets: int | None = None) -> UpsertResult:
+                     batch_always_wins: bool = True, buckets: int = DEFAULT_BUCKETS) -> UpsertResult:
     """Create the raw table if absent, else upsert a batch on (ticker, trade_date).
 
     The batch is de-duplicated first (newest ``ingested_at`` wins) and kept
     for the length of the upsert. Only the (month, bucket) partitions that the
-    batch touches are read and rewritten; the merged rows are staged once before they replace
-    the files they were read from. ``buckets`` sets the bucket count of a
-    new table; a stored table keeps its own.
+    batch touches are read and rewritten. ``buckets`` sets the bucket count of a
+    new table, whatever the size of its first batch; a stored table keeps its own.
     """
-    n = buckets or table_buckets(spark, path, batch)
-    parts = touched_partitions(batch, n)
-    if not parts:
-        return UpsertResult(0, 0, False)
-    months = sorted({m for m, _ in parts})
+    finish_merges(spark, path)
     deduped = dedupe_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not path_exists(spark, path):
-            write_by_month(deduped, path, buckets=n)
-            return UpsertResult(deduped.count(), len(months), True, len(parts))
-        existing = read_by_month(spark, path, schemas.RAW_PRICES, parts=parts).drop(*PARTITION_COLUMNS)
-        merged, staging = materialise(upsert(existing, deduped, batch_always_wins), "raw-merge")
-        write_by_month(merged, path, buckets=n)
-        remove_own_folder(spark, staging)
-        return UpsertResult(deduped.count(), len(months), False, len(parts))
+        n = table_buckets(spark, path, buckets)
+        parts = touched_partitions(deduped, n)
+        if not parts:
+            return UpsertResult(0, 0, False)
+        created = not stored_months(spark, path)
+        if created:
+            write_by_month(deduped, path, n)
+        else:
+            existing = read_by_month(spark, path, schemas.RAW_PRICES, parts=parts).drop(*PARTITION_COLUMNS)
+            replace_partitions(upsert(existing, deduped, batch_always_wins), path, n)
+        return UpsertResult(deduped.count(), len({m for m, _ in parts}), created, len(parts))
     finally:
         deduped.unpersist()
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricewell.functions.text import regex_matches, sql_string
+from pricewell.functions.text import match_rows
 from pricewell.plans import jobs, nightly
 from pricewell.sources.tables import read_table
 
@@ -50,9 +50,9 @@ def test_rebased_pivot_matches_pandas(spark, request, sf):
                                   check_names=False, check_dtype=False, rtol=1e-12)
 
 
-@pytest.mark.parametrize("value", ["plain", "it's", "back\\slash", "\\d+'\\'", "é \u2014 ü"])
-def test_sql_string_round_trips(spark, value):
-    assert spark.sql(f"select {sql_string(value)} as v").first().v == value
+def test_adhoc_accepts_comments_and_semicolons_in_strings(spark, inst):
+    out = nightly.adhoc_sql(spark, {"instruments": inst}, "select ';' as mark -- the only row").collect()
+    assert [r.mark for r in out] == [";"]
 
 
 # Texts are made up for the test: digits, dashes, quotes and non-ASCII letters.
@@ -65,9 +65,8 @@ PATTERNS = [r"(?U)\d+", r"(?U)[-+]?\$?\d[\d,]*(?:\.\d+)?%?", r"(?U)'\w", r"\\",
 @given(texts=st.lists(TEXTS, min_size=1, max_size=8))
 def test_regex_matches_give_python_offsets(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    cols = {f"m{j}": regex_matches("text", p) for j, p in enumerate(PATTERNS)}
-    got = {r.id: r for r in df.withColumns(cols).collect()}
+    rows = match_rows(df, ["id"], "text", {str(j): p for j, p in enumerate(PATTERNS)}).collect()
     for i, text in enumerate(texts):
         for j, p in enumerate(PATTERNS):
-            expected = [(m.start(), m.group(0)) for m in re.finditer(p.removeprefix("(?U)"), text)]
-            assert [(m.pos, m.token) for m in got[i][f"m{j}"]] == expected, (text, p)
+            expected = [(m.start(), m.end(), m.group(0)) for m in re.finditer(p.removeprefix("(?U)"), text)]
+            assert sorted((r.pos, r.end, r.token) for r in rows if (r.id, r.kind) == (i, str(j))) == expected, (text, p)

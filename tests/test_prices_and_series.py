@@ -229,19 +229,3 @@ def test_upsert_rewrites_only_the_touched_ticker_buckets(spark, tmp_path):
     assert files(b) == before_b
     rows = {(r.ticker, r.trade_date.day, r.close) for r in storage.read_raw_table(spark, path).collect()}
     assert (a, 6, 11.0) in rows and (a, 6, 10.0) not in rows and len(rows) == 6
-
-
-def test_small_tables_get_one_bucket(spark, tmp_path):
-    from pricewell.plans import storage
-    path = str(tmp_path / "fact")
-    storage.write_by_month(P.price_fact(P.prices_stage(six_sessions(spark))), path)
-    assert storage.stored_buckets(spark, path) == 1
-
-
-def test_bucket_count_grows_with_the_input(spark, sf0001, monkeypatch):
-    from pricewell.plans import jobs, storage
-    loads = jobs.loads(spark, sf0001)
-    assert storage.buckets_for(loads) == 1
-    monkeypatch.setattr(storage, "BYTES_PER_BUCKET", 4096)
-    n = storage.buckets_for(loads)
-    assert 1 < n <= storage.MAX_BUCKETS and n & (n - 1) == 0
