@@ -36,7 +36,7 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: The tree that `source_mix` shares its budget over: domains, languages, sources.
-MIX_LEVELS = {"domain": F.expr("if(source = 'src0', 'web', 'curated')"), "language": F.col("lang"), "source": F.col("source")}
+MIX_LEVELS = {"domain": "if(source = 'src0', 'web', 'curated')", "language": "lang", "source": "source"}
 MIX_WEIGHTS = {("web",): 0.4, ("curated",): 0.6,
                **{(d, l): w for d in ("web", "curated") for l, w in (("en", 0.4), ("de", 0.2), ("fr", 0.2), ("es", 0.2))}}
 

@@ -60,19 +60,20 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
     return above.select(F.col("parent").alias("leaf"), F.col("budget").alias("share"))
 
 
-def mix_documents(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float],
+def mix_documents(documents: DataFrame, levels: Mapping[str, str], weights: Mapping[tuple, float],
                   budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> DataFrame:
     """Draw documents until each leaf's share of the token budget is used.
 
-    ``levels``: name and expression of each tree level, from the top; ``budget_share``:
+    ``levels``: name and SQL expression of each tree level, from the top; ``budget_share``:
     the budget as a part of all tokens (words); ``max_epochs``: how often a document may
     be drawn. Returns the input's columns and ``draw_epoch`` (from 0). A leaf's
     last epoch takes the longest prefix, in that epoch's order, that fits. Null
     level values form a group of their own; documents without words cost nothing and are drawn with their
     leaf; rows with equal doc_id are drawn together; an empty input gives an empty result.
     """
-    leaf = _key(list(levels.values()))
-    slim = saved(documents.select("doc_id", leaf.alias("leaf"), *[c.cast("string").alias(f"level_{n}") for n, c in levels.items()],
+    parts = {n: F.expr(e) for n, e in levels.items()}
+    leaf = _key(list(parts.values()))
+    slim = saved(documents.select("doc_id", leaf.alias("leaf"), *[c.cast("string").alias(f"level_{n}") for n, c in parts.items()],
                                   F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("tokens")), "tokens")
     names = [f"level_{n}" for n in levels]
     leaves = saved(slim.groupBy("leaf", *names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")), "leaves")
@@ -84,7 +85,8 @@ def mix_documents(documents: DataFrame, levels: Mapping[str, Column], weights: M
         F.coalesce("share", F.lit(0.0)).alias("share"), "tokens", F.ceil(F.sqrt("rows")).alias("buckets"))
         .select("leaf", F.when((F.col("tokens") == 0), F.lit(1)).otherwise(F.col("whole")).cast("int").alias("whole"),
                 (F.col("share") - F.col("whole") * F.col("tokens")).alias("left"), "buckets"), "plan")
-    order = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), F.col("whole")), 1)
+    order_in = lambda whole: F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), F.col(whole)), 1)
+    order = order_in("whole")
     bucket = F.floor(order / F.lit(2.0**63) * F.col("buckets"))
     ordered = slim.join(broadcast_if_small(plan), "leaf").where("left >= 1 and whole < %d" % max_epochs).select(
         "leaf", "tokens", "left", order.alias("order"), bucket.alias("bucket"))
@@ -97,8 +99,10 @@ def mix_documents(documents: DataFrame, levels: Mapping[str, Column], weights: M
     # The last order value that fits; a leaf whose last bucket takes none ends where that bucket begins.
     cuts = inside.groupBy("leaf").agg(F.coalesce(F.max(F.when(F.col("through") <= F.col("left"), F.col("order"))),
                                                  F.min("order") - 1).alias("cut"))
-    final = saved(plan.join(cuts, "leaf", "left").select(F.col("leaf").alias("mix_leaf"), "whole", "cut"), "cuts")
-    drawn = documents.withColumn("mix_leaf", leaf).join(broadcast_if_small(final), "mix_leaf")
-    times = F.col("whole") + F.coalesce((order <= F.col("cut")).cast("int"), F.lit(0))
-    return drawn.withColumn("draw_epoch", F.explode(F.sequence(F.lit(0), times))).where(F.col("draw_epoch") < times).select(
-        *documents.columns, "draw_epoch")
+    # Names that no column of the input is likely to have.
+    final = saved(plan.join(cuts, "leaf", "left").select(F.col("leaf").alias("_mix_leaf"), F.col("whole").alias("_mix_whole"), F.col("cut").alias("_mix_cut")), "cuts")
+    drawn = documents.withColumn("_mix_leaf", leaf).join(broadcast_if_small(final), "_mix_leaf")
+    times = F.col("_mix_whole") + F.coalesce((order_in("_mix_whole") <= F.col("_mix_cut")).cast("int"), F.lit(0))
+    kept = [c for c in documents.columns if c != "draw_epoch"]
+    return drawn.select(*kept, times.alias("_mix_times")).where("_mix_times > 0").select(
+        *kept, F.explode(F.sequence(F.lit(0), F.col("_mix_times") - 1)).alias("draw_epoch"))

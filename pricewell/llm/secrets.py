@@ -10,9 +10,8 @@ used; secrets themselves are never written to an intermediate table, only hashes
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.llm.tables import saved
@@ -34,16 +33,13 @@ EXAMPLE_OWNERS = 4
 #: A live credential has at least this many different characters.
 MIN_CHARACTERS = 6
 
-_ROW = ("doc_id", "text_hash")
-
-
-def _hashed(documents: DataFrame) -> DataFrame:
-    """Repeated ids with different texts stay apart; repeated rows get the same result."""
-    return documents.withColumn("text_hash", F.xxhash64("text", F.length("text")))
+def row_key() -> Column:
+    """Identifies a row by id (null included) and text. Repeated ids with different texts stay apart; repeated rows get the same result."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.col("doc_id").isNull(), "text", F.length("text")).alias("row_key")
 
 
 def secret_spans(documents: DataFrame, owner: str, repository: Sequence[str]) -> DataFrame:
-    """One row per credential: doc_id, ``text_hash``, ``kind`` (name), ``kind_order``, ``start`` and ``end``
+    """One row per credential: ``row_key`` (see :func:`row_key`), doc_id, ``kind`` (name), ``kind_order``, ``start`` and ``end``
     (code points, end exclusive), ``owners``, ``repositories`` and ``verdict``: live, example or weak.
 
     ``owner`` names a column of ``documents``, ``repository`` the columns that
@@ -59,19 +55,19 @@ def secret_spans(documents: DataFrame, owner: str, repository: Sequence[str]) ->
                               F.transform(value, lambda v: F.struct(
                                   F.xxhash64(v).alias("hash"), F.length(v).alias("n"),
                                   F.size(F.array_distinct(F.split(v, ""))).alias("chars"))).alias("value")))
-    texts = _hashed(documents.where(F.col("text").rlike(ANY)).select(
-        "doc_id", "text", F.col(owner).cast("string").alias("owner"),
-        F.to_json(F.array(*[F.col(c).cast("string") for c in repository])).alias("repository")))
-    kinds = texts.select(*_ROW, "owner", "repository", F.explode(F.array(*found)).alias("k")).where(F.size("k.len") > 0)
-    each = kinds.select(*_ROW, "owner", "repository", "k.kind_order", F.posexplode(F.arrays_zip(
+    texts = documents.where(F.col("text").rlike(ANY)).select(
+        row_key(), "doc_id", "text", F.col(owner).cast("string").alias("owner"),
+        F.to_json(F.array(*[F.col(c).cast("string") for c in repository])).alias("repository"))
+    kinds = texts.select("row_key", "doc_id", "owner", "repository", F.explode(F.array(*found)).alias("k")).where(F.size("k.len") > 0)
+    each = kinds.select("row_key", "doc_id", "owner", "repository", "k.kind_order", F.posexplode(F.arrays_zip(
         F.slice("k.gap", F.lit(1), F.size("k.len")).alias("gap"), F.col("k.len").alias("len"), F.col("k.value").alias("value"))))
-    each = each.select(*_ROW, "owner", "repository", "kind_order", "pos", "col.gap", "col.len", "col.value.*").dropDuplicates(
-        [*_ROW, "owner", "repository", "kind_order", "pos"])
-    along = Window.partitionBy(*_ROW, "owner", "repository", "kind_order").orderBy("pos")
+    each = each.select("row_key", "doc_id", "owner", "repository", "kind_order", "pos", "col.gap", "col.len", "col.value.*").dropDuplicates(
+        ["row_key", "doc_id", "owner", "repository", "kind_order", "pos"])
+    along = Window.partitionBy("row_key", "doc_id", "owner", "repository", "kind_order").orderBy("pos")
     least = F.element_at(F.array(*[F.lit(n) for *_, n in KINDS]), F.col("kind_order") + 1)
     spans = saved(each.withColumn("end", F.sum(F.col("gap") + F.col("len")).over(along).cast("int"))
                   .where(F.col("n") >= least)
-                  .select(*_ROW, "owner", "repository", "kind_order", (F.col("end") - F.col("len")).alias("start"), "end", "hash", "chars"), "spans")
+                  .select("row_key", "doc_id", "owner", "repository", "kind_order", (F.col("end") - F.col("len")).alias("start"), "end", "hash", "chars"), "spans")
     # First to one row per value, owner and repository, so that a value copied everywhere is counted in parts.
     held = spans.groupBy("hash", "owner", "repository").count().groupBy("hash").agg(
         F.count_distinct(F.coalesce("owner", F.lit("\0"))).alias("owners"), F.count("*").alias("repositories"))
@@ -79,16 +75,16 @@ def secret_spans(documents: DataFrame, owner: str, repository: Sequence[str]) ->
     verdict = (F.when(F.col("owners") >= EXAMPLE_OWNERS, "example")
                .when(F.col("chars") >= MIN_CHARACTERS, "live").otherwise("weak"))
     name = F.element_at(F.array(*[F.lit(k) for k, *_ in KINDS]), F.col("kind_order") + 1)
-    return spans.select(*_ROW, name.alias("kind"), "kind_order", "start", "end", "owners", "repositories",
-                        verdict.alias("verdict")).dropDuplicates([*_ROW, "kind_order", "start"])
+    return spans.select("row_key", "doc_id", name.alias("kind"), "kind_order", "start", "end", "owners", "repositories",
+                        verdict.alias("verdict")).dropDuplicates(["row_key", "doc_id", "kind_order", "start"])
 
 
 def secrets_by_document(documents: DataFrame, owner: str, repository: Sequence[str]) -> DataFrame:
     """Every row's doc_id with ``secrets``, its spans by start and then kind (an empty list if it has none)."""
     spans = secret_spans(documents, owner, repository)
-    lists = spans.groupBy(*_ROW).agg(F.array_sort(F.collect_list(F.struct(
+    lists = spans.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct(
         "start", "kind_order", "end", "kind", "verdict", "owners", "repositories"))).alias("secrets"))
-    return _hashed(documents.select("doc_id", "text")).select(*_ROW).join(saved(lists, "secrets"), [*_ROW], "left").select(
+    return documents.select(row_key(), "doc_id").join(saved(lists, "secrets"), "row_key", "left").select(
         "doc_id", F.coalesce("secrets", F.slice(F.array(F.struct(
             F.lit(0).alias("start"), F.lit(0).alias("kind_order"), F.lit(0).alias("end"), F.lit("").alias("kind"),
             F.lit("").alias("verdict"), F.lit(0).cast("long").alias("owners"), F.lit(0).cast("long").alias("repositories"))), 1, 0)).alias("secrets"))
@@ -101,14 +97,14 @@ def redact_secrets(documents: DataFrame, owner: str, repository: Sequence[str])
     a candidate pass through without a shuffle; all rows and columns stay.
     """
     spans = secret_spans(documents, owner, repository)
-    by_start = Window.partitionBy(*_ROW).orderBy("start", "end")
+    by_start = Window.partitionBy("row_key").orderBy("start", "end")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     islands = (spans.withColumn("new", (F.coalesce(reach, F.lit(-1)) <= F.col("start")).cast("int"))
                .withColumn("island", F.sum("new").over(by_start))
-               .groupBy(*_ROW, "island").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+               .groupBy("row_key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                              F.max((F.col("verdict") == "live")).alias("live")))
-    islands = islands.withColumn("from", F.coalesce(F.lag("end").over(Window.partitionBy(*_ROW).orderBy("start")), F.lit(0)))
-    cuts = saved(islands.groupBy(*_ROW).agg(F.array_sort(F.collect_list(F.struct("start", "end", "from", "live"))).alias("cuts")), "cuts")
+    islands = islands.withColumn("from", F.coalesce(F.lag("end").over(Window.partitionBy("row_key").orderBy("start")), F.lit(0)))
+    cuts = saved(islands.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "from", "live"))).alias("cuts")), "cuts")
     kept = lambda c: F.col("text").substr(c["from"] + 1, c["start"] - c["from"])
     parts = F.transform("cuts", lambda c: F.concat(kept(c), F.when(c["live"], "[secret]").otherwise("[example secret]")))
     tail = F.col("text").substr(F.element_at("cuts", -1)["end"] + 1, F.length("text"))
@@ -116,8 +112,8 @@ def redact_secrets(documents: DataFrame, owner: str, repository: Sequence[str])
     names = documents.columns
     # Renamed so that columns of the input can't clash with those of the join.
     plain = [f"c{i}" for i in range(len(names))]
-    rows = _hashed(documents.where(suspect)).select(*[F.col(c).alias(p) for c, p in zip(names, plain)], F.col("doc_id"), "text", "text_hash")
-    changed = rows.join(cuts, [*_ROW], "left").select(*[
+    rows = documents.where(suspect).select(*[F.col(c).alias(p) for c, p in zip(names, plain)], "text", row_key())
+    changed = rows.join(cuts, "row_key", "left").select(*[
         F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.concat(F.array_join(parts, ""), tail)).alias(c)
         if c == "text" else F.col(p).alias(c) for c, p in zip(names, plain)])
     return documents.where(~suspect).union(changed)
