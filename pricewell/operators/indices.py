@@ -30,18 +30,13 @@ def sector_index_aligned(index: DataFrame, places: int = 2) -> DataFrame:
     """Every bucket on the union of all index dates, rounded; NULL where a
     bucket did not trade.
 
-    The distinct buckets are a handful of sector labels; they are gathered once
-    and each distinct date row is expanded to one row per bucket with
-    ``explode``, so the grid is built on the executors without a join. The
-    levels are then attached with a null-safe join on (bucket, date).
+    The distinct buckets travel as one row to each distinct date, which is then
+    expanded to one row per bucket. The levels are attached with a null-safe
+    join on (bucket, date). ``index`` is read three times: pass a stored table.
     """
-    buckets = [r["bucket"] for r in index.select("bucket").distinct().collect()]
-    if not buckets:
-        return index.select("bucket", "trade_date", round_half_up(F.col("index_level"), places).alias("index_level"))
-    labels = F.array(*[F.struct(F.lit(b).cast("string").alias("b")) for b in sorted(buckets, key=lambda b: (b is None, b or ""))])
-    grid = (index.select("trade_date").distinct()
-            .select("trade_date", F.explode(labels).alias("_b"))
-            .select(F.col("_b.b").alias("bucket"), "trade_date"))
+    labels = index.select("bucket").distinct().agg(F.collect_list(F.struct("bucket")).alias("_b"))
+    grid = (index.select("trade_date").distinct().crossJoin(F.broadcast(labels))
+            .select("trade_date", F.explode("_b").alias("_b")).select(F.col("_b.bucket").alias("bucket"), "trade_date"))
     levels = index.select(F.col("bucket").alias("_bucket"), F.col("trade_date").alias("_date"),
                           round_half_up(F.col("index_level"), places).alias("index_level"))
     cond = grid["bucket"].eqNullSafe(levels["_bucket"]) & (grid["trade_date"] == levels["_date"])

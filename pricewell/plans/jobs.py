@@ -310,10 +310,15 @@ def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_bias(spark: SparkSession, data_dir: str, benchmark: str | None = None) -> DataFrame:
     """Correlation of each holding with the benchmark, computed from the staged
-    rows of the holdings and the benchmark only."""
+    rows of the holdings and the benchmark only.
+
+    Loads are de-duplicated before the join on ticker, so that a benchmark loaded
+    again and again brings one row per day to its task. An inner join on distinct
+    tickers keeps that order; Spark would move a semi join below the de-duplication.
+    """
     inst = instruments(spark, data_dir)
-    wanted = loads(spark, data_dir).join(M.bias_tickers(inst, benchmark), "ticker", "left_semi")
-    return M.portfolio_bias(S.daily_returns(P.prices_stage(wanted)), inst, benchmark)
+    wanted = staged(spark, data_dir).join(M.bias_tickers(inst, benchmark).distinct(), "ticker")
+    return M.portfolio_bias(S.daily_returns(wanted), inst, benchmark)
 
 
 def sector_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,21 +410,21 @@ def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_index_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bucket's index on the union of all dates; the small index is stored once and read for dates, labels and levels."""
     from pricewell.operators import indices
-    return indices.sector_index_aligned(sector_index(spark, data_dir))
+    index, _ = storage.materialise(sector_index(spark, data_dir), "sector-index")
+    return indices.sector_index_aligned(index)
 
 
-def rebased_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdings and benchmarks as a date-by-ticker matrix rebased to the first row.
+def rebased_pivot(spark: SparkSession, data_dir: str, tickers: list[str] | None = None) -> DataFrame:
+    """Holdings and benchmarks rebased to the first date of the whole matrix.
 
-    The flagged tickers become the columns, so they are gathered first; the
-    matrix is meant for charting a portfolio, whose size is bounded by what a
-    chart can show.
+    With ``tickers``, the ones to chart, a date-by-ticker matrix with a column for each;
+    without, the same numbers for all of them as rows (trade_date, ticker, rebased).
     """
     from pricewell.operators import indices
     hist = price_history(spark, data_dir, only_flagged=True)
-    tickers = sorted(r["ticker"] for r in hist.select("ticker").distinct().collect())
-    return indices.rebased_pivot(hist, tickers)
+    return indices.rebased_long(hist) if tickers is None else indices.rebased_pivot(hist, tickers)
 
 
 # ---------------------------------------------------------------------------

@@ -40,8 +40,10 @@ def test_adhoc_rejects_anything_but_one_query(spark, inst, sql):
 @pytest.mark.parametrize("sf", ["sf0001", "odd"])
 def test_rebased_pivot_matches_pandas(spark, request, sf):
     data_dir = request.getfixturevalue(sf)
-    got = jobs.rebased_pivot(spark, data_dir).toPandas().set_index("trade_date").sort_index()
     hist = jobs.price_history(spark, data_dir, only_flagged=True).toPandas()
+    got = jobs.rebased_pivot(spark, data_dir, sorted(set(hist.ticker))).toPandas().set_index("trade_date").sort_index()
+    long = jobs.rebased_pivot(spark, data_dir).toPandas().pivot(index="trade_date", columns="ticker", values="rebased").sort_index()
+    pd.testing.assert_frame_equal(got, long[got.columns], check_names=False)
     wide = hist.pivot_table(index="trade_date", columns="ticker", values="close_price", aggfunc="mean").sort_index()
     expected = wide / wide.iloc[0] * 100
     assert list(got.columns) == sorted(expected.columns)

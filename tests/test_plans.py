@@ -65,3 +65,24 @@ def test_many_output_jobs_stage_the_loads_once(spark, sf001, monkeypatch, name):
     assert len(results) == 1
     assert "InMemoryTableScan" in results[0]
     assert not re.search(STAGING, results[0])
+
+
+def test_portfolio_bias_removes_repeated_loads_before_it_joins_on_ticker(spark, sf0001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "-1")
+    try:
+        plan = jobs.portfolio_bias(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(key)
+    lines = plan.split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scans = [k for k, line in enumerate(lines) if "price_loads" in line or "ingested_at" in line and "Relation" in line]
+    assert scans
+    for k in scans:
+        above, at = [], depth(lines[k])
+        for line in reversed(lines[:k]):
+            if depth(line) < at:
+                at = depth(line)
+                above.append(line)
+        steps = [kind for line in above for kind in ("Join", "Window") if re.search(rf"(^|[ :+-]){kind} ", line)]
+        assert steps[0] == "Window", above
