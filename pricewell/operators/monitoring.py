@@ -28,15 +28,19 @@ def load_latency(loads: DataFrame, lookback_days: int = 30) -> DataFrame:
                     "n_within_lookback", "n_beyond_lookback", "max_delay_days"))
 
 
-def stale_listings(staged: DataFrame, instruments: DataFrame, max_gap_days: int = 7) -> DataFrame:
+def last_prices(staged: DataFrame) -> DataFrame:
+    """The newest staged date of each ticker."""
+    return staged.groupBy("ticker").agg(F.max("trade_date").alias("last_date"))
+
+
+def stale_listings(last: DataFrame, instruments: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Listings whose newest staged price is more than ``max_gap_days`` older
     than the newest staged price of any ticker, or that have no price at all.
 
-    Per-ticker last dates are a grouped aggregate; the global newest date is a
-    scalar subquery, computed once.
+    ``last`` comes from :func:`last_prices` and is read twice, once for the
+    newest date of all: pass a stored table.
     """
-    last = staged.groupBy("ticker").agg(F.max("trade_date").alias("last_date"))
-    newest = staged.agg(F.max("trade_date")).scalar()
+    newest = last.agg(F.max("last_date")).scalar()
     dim = instruments.select("ticker", "name")
     joined = (dim.join(last, "ticker", "left")
               .withColumn("days_behind", F.datediff(newest, F.col("last_date"))))

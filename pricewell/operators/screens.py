@@ -40,11 +40,37 @@ def top_movers(movers_df: DataFrame, metric: str = "ret_1d", k: int = 5, ascendi
     return out.select("rank", "ticker", "name", "sector", "value")
 
 
-def movers_by_sector(movers_df: DataFrame) -> DataFrame:
-    """Each sector's movers ranked by 1-day return, best first, without ties."""
-    w = Window.partitionBy("sector").orderBy(F.col("ret_1d").desc_nulls_last(), "ticker", "name")
-    return movers_df.select("sector", F.row_number().over(w).cast("int").alias("rank"),
-                            "ticker", "name", "ret_1d")
+def _sector_order() -> list[Column]:
+    return [F.col("ret_1d").desc_nulls_last(), F.col("ticker"), F.col("name")]
+
+
+def in_sector_order(movers_df: DataFrame) -> DataFrame:
+    """Movers dealt into consecutive ranges of (sector, rank order), numbered by ``range_no``.
+
+    A large sector spans several ranges. The numbers depend on sampled range
+    bounds, so store the result before it is read more than once.
+    """
+    return (movers_df.select("sector", "ticker", "name", "ret_1d")
+            .repartitionByRange(F.col("sector"), *_sector_order())
+            .withColumn("range_no", F.spark_partition_id()))
+
+
+def movers_by_sector(ordered: DataFrame) -> DataFrame:
+    """Each sector's movers ranked by 1-day return, best first, without ties.
+
+    ``ordered`` is a stored table from :func:`in_sector_order`. Rows are ranked
+    within their range and then moved up by the sector's rows in earlier
+    ranges, so no task sorts a whole sector.
+    """
+    sizes = ordered.groupBy("sector", "range_no").count()
+    earlier = Window.partitionBy("sector").orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("sector").alias("_sector"), F.col("range_no").alias("_range_no"),
+                           F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("sector", "range_no").orderBy(*_sector_order()))
+    same = F.col("sector").eqNullSafe(F.col("_sector")) & (F.col("range_no") == F.col("_range_no"))
+    return (ordered.withColumn("_inside", inside).join(offsets, same)
+            .select("sector", (F.col("_inside") + F.col("_offset")).cast("int").alias("rank"),
+                    "ticker", "name", "ret_1d"))
 
 
 def sector_ranking(sectors: DataFrame, metric: str = "avg_ret_1d") -> DataFrame:

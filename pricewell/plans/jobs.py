@@ -370,7 +370,8 @@ def top_movers(spark: SparkSession, data_dir: str, metric: str = "ret_1d", k: in
 
 def movers_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricewell.operators import screens
-    return screens.movers_by_sector(movers(spark, data_dir))
+    ordered, _ = storage.materialise(screens.in_sector_order(movers(spark, data_dir)), "movers")
+    return screens.movers_by_sector(ordered)
 
 
 def sector_ranking(spark: SparkSession, data_dir: str, metric: str = "avg_ret_1d") -> DataFrame:
@@ -682,7 +683,8 @@ def load_latency(spark: SparkSession, data_dir: str, lookback_days: int = DEFAUL
 def stale_listings(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
     """Listings whose prices stopped arriving, or never arrived."""
     from pricewell.operators import monitoring
-    return monitoring.stale_listings(staged(spark, data_dir), instruments(spark, data_dir), max_gap_days)
+    last, _ = storage.materialise(monitoring.last_prices(staged(spark, data_dir)), "last-prices")
+    return monitoring.stale_listings(last, instruments(spark, data_dir), max_gap_days)
 
 
 def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
