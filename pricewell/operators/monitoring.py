@@ -6,7 +6,7 @@ to spot before it is upserted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import parse_number
@@ -64,3 +64,22 @@ def feed_quality(feed: DataFrame) -> DataFrame:
                  F.min("landed_at").alias("landed_at"))
             .select("file_name", F.col("n_rows").cast("bigint"), F.col("n_rejected").cast("bigint"),
                     "n_ticker_days", F.col("n_repeated").cast("bigint"), "first_date", "last_date", "landed_at"))
+
+
+def ingest_log(feed: DataFrame) -> DataFrame:
+    """Per landing date: what the night's load received and did to a raw table that started empty.
+
+    ``bars`` counts landed rows and ``skipped`` those without a usable close. Of the distinct ticker-days
+    ``upserted``, those that no earlier night had brought are ``inserted``, the others ``replaced``.
+    The first night of each ticker-day tells the two apart, so the nights need not run one after another.
+    """
+    usable = parse_number(F.col("close")).isNotNull()
+    night = feed.withColumn("landing_date", F.to_date("landed_at"))
+    landed = night.groupBy("landing_date").agg(F.count("*").alias("bars"), F.count_if(~usable).alias("skipped"))
+    nights = night.where(usable).groupBy("ticker", "trade_date").agg(F.collect_set("landing_date").alias("nights"))
+    loaded = (nights.select(F.explode("nights").alias("landing_date"), F.array_min("nights").alias("first"))
+              .groupBy("landing_date").agg(F.count("*").alias("upserted"), F.count_if(F.col("landing_date") == F.col("first")).alias("inserted")))
+    so_far = Window.orderBy("landing_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per night
+    return (landed.join(loaded, "landing_date", "left").fillna(0, ["upserted", "inserted"])
+            .select("landing_date", "bars", "skipped", "upserted", "inserted", (F.col("upserted") - F.col("inserted")).alias("replaced"),
+                    F.sum("inserted").over(so_far).alias("table_rows")))

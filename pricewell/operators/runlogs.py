@@ -39,6 +39,7 @@ NODE = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("attached_node", T.StringType()),
     T.StructField("depends_on", T.StructType([T.StructField("nodes", T.ArrayType(T.StringType()))])),
+    T.StructField("test_metadata", T.StructType([T.StructField("name", T.StringType())])),
 ])
 MANIFEST = T.StructType([T.StructField("nodes", T.MapType(T.StringType(), NODE))])
 
@@ -60,6 +61,12 @@ def _status(c: Column) -> Column:
     return F.lower(F.coalesce(c, F.lit("")))
 
 
+def _subject(node: Column) -> Column:
+    """What a test node checks: its attached node, else its first dependency; NULL for other nodes."""
+    attached = F.when(F.length(node["attached_node"]) > 0, node["attached_node"])
+    return F.when(node["resource_type"] == "test", F.coalesce(attached, F.try_element_at(node["depends_on"]["nodes"], F.lit(1))))
+
+
 def run_failures(runs: DataFrame) -> DataFrame:
     """Failed nodes of each run, named and typed from the run's manifest.
 
@@ -73,15 +80,13 @@ def run_failures(runs: DataFrame) -> DataFrame:
                .filter(F.col("status").isin(FAIL_STATUSES)))
     node = F.try_element_at(F.col("_nodes"), F.col("r.unique_id"))
     rtype = F.coalesce(node["resource_type"], F.lit("unknown"))
-    attached = F.when(F.length(node["attached_node"]) > 0, node["attached_node"])
-    subject = F.when(rtype == "test", F.coalesce(attached, F.try_element_at(node["depends_on"]["nodes"], F.lit(1))))
     code = F.col("r.compiled_code")
     return results.select(
         "run_id", F.col("r.unique_id").alias("unique_id"), "status",
         F.coalesce(F.when(F.length(node["name"]) > 0, node["name"]), F.col("r.unique_id")).alias("name"),
         rtype.alias("resource_type"),
         node["original_file_path"].alias("original_file_path"),
-        subject.alias("subject"),
+        _subject(node).alias("subject"),
         F.col("r.failures").alias("failures"),
         F.col("r.message").alias("message"),
         F.substring(code, 1, MAX_SQL_CHARS).alias("compiled_code"),
@@ -104,6 +109,32 @@ def run_summary(runs: DataFrame) -> DataFrame:
             .select("run_id", "n_failures", "n_warnings", "outcome"))
 
 
+def test_history(runs: DataFrame) -> DataFrame:
+    """Per data test over all runs: what it checks, how often it failed, and since when it has been failing.
+
+    Runs are ordered by the time they were generated, a missing time first, then by run. Skipped
+    entries don't count, and a warning is no failure. The current series of failures is what
+    came after the test's last run without one, so a test with any number of runs is summed up in
+    parts and never sorted in one task.
+    """
+    entries = F.filter(F.col("_run.results"), lambda r: r["unique_id"].startswith("test.") & (_status(r["status"]) != "skipped"))
+    entry = lambda r: F.struct(r["unique_id"].alias("unique_id"), _status(r["status"]).isin(FAIL_STATUSES).alias("failed"),
+                               F.try_element_at(F.col("_nodes"), r["unique_id"]).alias("node"))
+    at = F.struct(F.col("_run.metadata.generated_at").alias("generated_at"), "run_id")
+    seen = (parsed_runs(runs).select(at.alias("at"), F.explode(F.transform(entries, entry)).alias("e"))
+            .groupBy("e.unique_id", "at").agg(F.max("e.failed").alias("failed"), F.first("e.node", ignorenulls=True).alias("node")))
+    described = F.struct(F.col("node.test_metadata.name").alias("test_name"), F.col("node.column_name").alias("column_name"),
+                         _subject(F.col("node")).alias("subject"))
+    tests = seen.groupBy("unique_id").agg(
+        F.max_by(described, F.when(F.col("node").isNotNull(), F.col("at"))).alias("d"), F.count("*").alias("n_runs"),
+        F.count_if("failed").alias("n_failed"), F.max(F.when(~F.col("failed"), F.col("at"))).alias("last_good"))
+    series = (seen.where("failed").select("unique_id", "at").join(tests.select("unique_id", "last_good"), "unique_id")
+              .where(F.col("last_good").isNull() | (F.col("at") > F.col("last_good")))
+              .groupBy("unique_id").agg(F.count("*").alias("failing_runs"), F.min("at")["generated_at"].alias("failing_since")))
+    return tests.join(series, "unique_id", "left").select(
+        "unique_id", "d.*", "n_runs", "n_failed", F.coalesce("failing_runs", F.lit(0)).cast("long").alias("failing_runs"), "failing_since")
+
+
 def trace_summary(events: DataFrame, sql_tool: str = "run_sql") -> DataFrame:
     """Per trace: question, stop reason, elapsed time, token totals, turns and
     SQL tool calls. Identical event rows count once."""

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell.operators import history
 from pricewell.operators import marts as M
 from pricewell.operators import prices as P
 from pricewell.operators import quality as Q
@@ -599,6 +600,11 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlogs.run_summary(read_table(spark, data_dir, "run_artifacts"))
 
 
+def test_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators import runlogs
+    return runlogs.test_history(read_table(spark, data_dir, "run_artifacts"))
+
+
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricewell.operators import runlogs
     return runlogs.trace_summary(read_table(spark, data_dir, "trace_events"))
@@ -609,10 +615,11 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def marts_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the nightly build over the raw loads and report each node."""
+    """Run the nightly build over the settled loads and instruments and report each node."""
     from pricewell.plans import nightly
     out = out_dir or new_work_dir(spark, "build")
-    return nightly.marts_refresh(spark, loads(spark, data_dir), instruments(spark, data_dir), out)
+    return nightly.marts_refresh(spark, read_table(spark, data_dir, "settled_loads"),
+                                 read_table(spark, data_dir, "settled_instruments"), out)
 
 
 def built_tables(p: PriceInputs) -> dict[str, tuple[str, DataFrame]]:
@@ -691,3 +698,40 @@ def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed feed file: rows, rejected bars, ticker-days, repeats and coverage."""
     from pricewell.operators import monitoring
     return monitoring.feed_quality(read_table(spark, data_dir, "feed_cells"))
+
+
+def ingest_log(spark: SparkSession, data_dir: str, raw_path: str | None = None) -> DataFrame:
+    """Load the vendor feed into a new raw table and log what each night's load brought to it."""
+    from pricewell.operators import monitoring
+    feed_ingest_report(spark, data_dir, raw_path or new_work_dir(spark, "raw") + "/raw_prices")
+    return monitoring.ingest_log(read_table(spark, data_dir, "feed_cells"))
+
+
+# ---------------------------------------------------------------------------
+# History of prices, risk and the book
+# ---------------------------------------------------------------------------
+
+def returns_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end returns as known at the time, against today's restated figures."""
+    return history.returns_as_known(loads(spark, data_dir))
+
+
+def rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility over 30, 60 and 90 sessions, and returns since month and year began."""
+    return history.rolling_risk(staged(spark, data_dir))
+
+
+def book_vs_benchmark(spark: SparkSession, data_dir: str, benchmark: str | None = None) -> DataFrame:
+    """The holdings as one equally weighted book against a benchmark (default: the smallest benchmark ticker)."""
+    return history.book_vs_benchmark(staged(spark, data_dir), instruments(spark, data_dir),
+                                     benchmark or smallest_benchmark(spark, data_dir) or "")
+
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions on which a listed ticker should have traded but has no usable bar."""
+    days, folder = storage.materialise(history.trading_days(loads(spark, data_dir)), "trading-days")
+    try:
+        gaps, _ = storage.materialise(history.session_gaps(days, instruments(spark, data_dir)), "session-gaps")
+    finally:
+        storage.remove_own_folder(spark, folder)
+    return gaps

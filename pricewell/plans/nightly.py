@@ -51,6 +51,10 @@ class BuildState:
         """Run ``action`` unless a dependency or gating check failed."""
         if not gates or not self.ok(*requires):
             self.status[node], self.rows[node] = "skipped", None
+            failed = [n for n in requires if not self.ok(n)]
+            cause = f"{', '.join(failed)} did not succeed" if failed else "a check it depends on failed"
+            self.errors.setdefault(node, cause)
+            LOG.warning("%s skipped: %s", node, cause)
             return None
         try:
             df, n = action()
@@ -62,13 +66,16 @@ class BuildState:
         self.status[node], self.rows[node] = "success", n
         return df
 
-
     def passes(self, node: str, *checks: Callable[[], DataFrame]) -> bool:
         """True when no check of ``node`` finds a violation (each stops at the first one).
 
-        A check that cannot run counts as failed; its error is kept and logged."""
+        The violation found is logged. A check that cannot run counts as failed; its error is kept and logged."""
         try:
-            return all(not check().limit(1).collect() for check in checks)
+            for check in checks:
+                if found := check().limit(1).collect():
+                    LOG.warning("a check of %s failed: %s", node, found[0])
+                    return False
+            return True
         except Exception as exc:
             self.errors[node] = f"{type(exc).__name__}: {exc}"
             LOG.warning("checks of %s can't run: %s", node, exc)

@@ -8,6 +8,8 @@ independently: SQL here, DataFrame operators in the library.
 
 from __future__ import annotations
 
+import re
+
 NEWEST_LOAD_ORDER = """ingested_at desc nulls last, close desc nulls last, open desc nulls last,
     high desc nulls last, low desc nulls last, adj_close desc nulls last, volume desc nulls last,
     source desc nulls last"""
@@ -718,7 +720,9 @@ def _marts_refresh_sql() -> str:
              "momentum": marts_ok, "portfolio_bias": marts_ok, "sector_overview": marts_ok}
     parts = [f"select '{n}' as node, case when {g} then 'success' else 'skipped' end as status, "
              f"case when {g} then {counts[n]} end as row_count" for n, g in gates.items()]
-    return "\nunion all\n".join(parts)
+    # The build reads tables of its own in place of the raw loads and the instrument list.
+    return re.sub(r"\b(price_loads|instruments)\b", lambda m: {"price_loads": "settled_loads"}.get(m[0], "settled_instruments"),
+                  "\nunion all\n".join(parts))
 
 
 MARTS_REFRESH_SQL = _marts_refresh_sql()
@@ -747,6 +751,78 @@ MORE_SQL.update({
 })
 
 
+ROLLING_RISK_SQL = _with(STAGED_PRICES, DAILY_RETURNS) + """,
+r as (select ticker, trade_date, close_price, case when isfinite(daily_return) then daily_return end as ret from returns)
+select ticker, trade_date,
+       stddev_samp(ret) over (partition by ticker order by trade_date rows between 29 preceding and current row) as vol_30,
+       stddev_samp(ret) over (partition by ticker order by trade_date rows between 59 preceding and current row) as vol_60,
+       stddev_samp(ret) over (partition by ticker order by trade_date rows between 89 preceding and current row) as vol_90,
+       close_price / nullif(m.close_then, 0) - 1 as ret_mtd, close_price / nullif(y.close_then, 0) - 1 as ret_ytd
+from r
+asof left join (select ticker as t, trade_date as d, close_price as close_then from staged) m
+  on m.t = r.ticker and m.d < date_trunc('month', r.trade_date)
+asof left join (select ticker as t, trade_date as d, close_price as close_then from staged) y
+  on y.t = r.ticker and y.d < date_trunc('year', r.trade_date)
+"""
+
+BOOK_VS_BENCHMARK_SQL = _with(STAGED_PRICES) + """,
+c as (select ticker, trade_date, close_price from staged where close_price > 0 and isfinite(close_price)),
+s as (select trade_date, lag(trade_date) over (order by trade_date) as previous,
+             close_price / lag(close_price) over (order by trade_date) - 1 as benchmark_return
+      from c where ticker = (select min(ticker) from instruments where is_benchmark)),
+h as (select distinct ticker from instruments where is_holding),
+g as (select s.trade_date, s.previous, s.benchmark_return, h.ticker from s cross join h where previous is not null),
+r as (select g.trade_date, now.close_price / before.close_price - 1 as ret
+      from g asof join c now on now.ticker = g.ticker and now.trade_date <= g.trade_date
+             asof join c before on before.ticker = g.ticker and before.trade_date <= g.previous
+      where now.trade_date > g.previous),
+b as (select trade_date, count(*) as n, avg(ret) as book_return from r group by trade_date)
+select s.trade_date, coalesce(n, 0) as n_holdings, book_return, benchmark_return,
+       product(1 + coalesce(book_return, 0)) over (order by s.trade_date) as book_growth,
+       product(1 + coalesce(benchmark_return, 0)) over (order by s.trade_date) as benchmark_growth
+from s left join b using (trade_date) where previous is not null
+"""
+
+SESSION_GAPS_SQL = _with(STAGED_PRICES) + """,
+m as (select asset_class, ticker, min(trade_date) as first, max(trade_date) as last
+      from (select distinct asset_class, ticker from instruments) i join staged using (ticker) group by all),
+d as (select distinct asset_class, trade_date from m join staged using (ticker)),
+due as (select m.asset_class, m.ticker, d.trade_date, s.ticker is not null as present
+        from d join m on m.asset_class = d.asset_class and d.trade_date between m.first and m.last
+        left join staged s on s.ticker = m.ticker and s.trade_date = d.trade_date)
+select asset_class, ticker, trade_date,
+       case when exists (select 1 from price_loads l where l.ticker = q.ticker and l.trade_date = q.trade_date)
+            then 'no_close' else 'no_load' end as reason
+from (select *, avg(present::int) over (partition by asset_class, trade_date) as share from due) q
+where share >= 0.5 and not present
+"""
+
+RETURNS_AS_KNOWN_SQL = f"""
+with snapshots as (select distinct last_day(ingested_at::date) as snapshot_date from price_loads),
+known as (
+  select snapshot_date, ticker, trade_date, close, 
+         row_number() over (partition by snapshot_date, ticker, trade_date order by {NEWEST_LOAD_ORDER}) as rn
+  from snapshots join price_loads on ingested_at < snapshot_date + interval 1 day),
+r as (
+  select snapshot_date, ticker, trade_date, close, close / nullif(lag(close, 21) over w, 0) - 1 as ret_1m
+  from known where rn = 1 and close is not null
+  window w as (partition by snapshot_date, ticker order by trade_date)),
+today as (select * from r where snapshot_date = (select max(snapshot_date) from snapshots))
+select r.snapshot_date, r.ticker, r.trade_date as as_of_date, r.close as close_known, r.ret_1m as ret_1m_known,
+       t.close as close_now, t.ret_1m as ret_1m_now,
+       r.close is distinct from t.close or r.ret_1m is distinct from t.ret_1m as restated
+from (select * from r qualify row_number() over (partition by snapshot_date, ticker order by trade_date desc) = 1) r
+left join today t on t.ticker = r.ticker and t.trade_date = r.trade_date
+"""
+
+MORE_SQL.update({
+    "rolling_risk": ROLLING_RISK_SQL,
+    "book_vs_benchmark": BOOK_VS_BENCHMARK_SQL,
+    "session_gaps": SESSION_GAPS_SQL,
+    "returns_as_known": RETURNS_AS_KNOWN_SQL,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the jobs whose result SQL states exactly."""
     return {

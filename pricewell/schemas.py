@@ -110,6 +110,8 @@ PAGES = T.StructType([
 TABLES = {
     "instruments": INSTRUMENTS,
     "price_loads": PRICE_LOADS,
+    "settled_instruments": INSTRUMENTS,
+    "settled_loads": PRICE_LOADS,
     "feed_cells": FEED_CELLS,
     "report_drafts": REPORT_DRAFTS,
     "report_evidence": REPORT_EVIDENCE,
