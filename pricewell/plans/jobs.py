@@ -78,13 +78,15 @@ class PriceInputs:
     """The inputs a many-output job reads repeatedly.
 
     ``staged`` has been written once to the shared folder and read back, and
-    ``returns`` is kept for the length of the job, partitioned by ticker.
+    ``returns`` is kept for the length of the job, partitioned by ticker. A fact
+    that the job only compares with goes to ``fact_path``, which is removed after the job.
     """
 
     loads: DataFrame
     instruments: DataFrame
     staged: DataFrame
     returns: DataFrame
+    fact_path: str | None = None
 
 
 @contextmanager
@@ -101,6 +103,7 @@ def shared_prices(spark: SparkSession, data_dir: str, keep_returns: bool = True)
     """
     raw = loads(spark, data_dir)
     st, folder = storage.materialise(P.prices_stage(raw), "staged")
+    fact_path = new_work_dir(spark, "fact")
     rets = S.daily_returns(st)
     if keep_returns:
         rets = rets.persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,11 +111,12 @@ def shared_prices(spark: SparkSession, data_dir: str, keep_returns: bool = True)
         if keep_returns:
             # Filled once, before the job's branches read it side by side.
             rets.count()
-        yield PriceInputs(raw, instruments(spark, data_dir), st, rets)
+        yield PriceInputs(raw, instruments(spark, data_dir), st, rets, fact_path)
     finally:
         if keep_returns:
             rets.unpersist()
         storage.remove_own_folder(spark, folder)
+        storage.remove_own_folder(spark, fact_path)
 
 
 def lazy_prices(spark: SparkSession, data_dir: str) -> PriceInputs:
@@ -232,27 +236,28 @@ def lookback_slice(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEF
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                           days: int = DEFAULT_LOOKBACK_DAYS, all_staged: DataFrame | None = None) -> DataFrame:
+                           days: int = DEFAULT_LOOKBACK_DAYS, all_staged: DataFrame | None = None,
+                           fact_path: str | None = None) -> DataFrame:
     """Build the fact from loads before ``cutoff``, then merge the lookback
     slice of all loads (``all_staged`` when already staged) into it."""
-    path = new_work_dir(spark, "fact") + "/fct_prices"
+    path = fact_path or new_work_dir(spark, "fact") + "/fct_prices"
     storage.write_by_month(P.price_fact(P.prices_stage(loads_before(spark, data_dir, cutoff))), path)
     new_staged = staged(spark, data_dir) if all_staged is None else all_staged
     return incremental_fact_merge(spark, path, new_staged, days)
 
 
+def _missing_from_fact(spark: SparkSession, data_dir: str, cutoff: dt.datetime, days: int, p: PriceInputs) -> DataFrame:
+    return Q.check_completeness(p.staged, fact_incremental_merge(spark, data_dir, cutoff, days, p.staged, p.fact_path))
+
+
 def check_completeness(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                       days: int = DEFAULT_LOOKBACK_DAYS, all_staged: DataFrame | None = None) -> DataFrame:
+                       days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Staged ticker-days missing from the fact after an incremental load.
 
-    The staged rows feed both the merge and the comparison, so on its own the
-    job stages them once (see :func:`shared_prices`).
+    The staged rows feed both the merge and the comparison, so they are staged once (see :func:`shared_prices`).
     """
-    def missing(st: DataFrame) -> DataFrame:
-        return Q.check_completeness(st, fact_incremental_merge(spark, data_dir, cutoff, days, st))
-    if all_staged is not None:
-        return missing(all_staged)
-    return on_shared_prices(spark, data_dir, "completeness", lambda p: missing(p.staged), keep_returns=False)
+    return on_shared_prices(spark, data_dir, "completeness", lambda p: _missing_from_fact(spark, data_dir, cutoff, days, p),
+                            keep_returns=False)
 
 
 def late_correction_audit(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
@@ -260,7 +265,7 @@ def late_correction_audit(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     """Staged ticker-days that the incremental fact lacks ('missing') or holds
     with other prices, volume or source ('stale')."""
     def build(p: PriceInputs) -> DataFrame:
-        fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged)
+        fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged, p.fact_path)
         return Q.late_corrections(p.staged, fact)
     return on_shared_prices(spark, data_dir, "late-corrections", build, keep_returns=False)
 
@@ -270,7 +275,7 @@ def backfill_impact(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DE
     """Per ticker: days the incremental fact lacks or holds stale after loads
     beyond the lookback, and the range of dates they span."""
     def build(p: PriceInputs) -> DataFrame:
-        fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged)
+        fact = fact_incremental_merge(spark, data_dir, cutoff, days, p.staged, p.fact_path)
         return Q.backfill_impact(Q.late_corrections(p.staged, fact))
     return on_shared_prices(spark, data_dir, "backfill-impact", build, keep_returns=False)
 
@@ -515,7 +520,7 @@ def quality_report(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEF
                               Q.check_accepted_values(inst, "asset_class", Q.ACCEPTED_ASSET_CLASSES)),
             Q.violation_count("relationships:fact.ticker", Q.check_relationships(fact, "ticker", inst, "ticker")),
             Q.violation_count("positive_close", Q.check_positive_close(st)),
-            Q.violation_count("completeness", check_completeness(spark, data_dir, cutoff, days, st)),
+            Q.violation_count("completeness", _missing_from_fact(spark, data_dir, cutoff, days, p)),
             Q.freshness_row(Q.source_freshness(raw, now)),
         ]
         return Q.union_all(rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pricewell.operators import prices as P
 from pricewell.operators import runlogs
 from pricewell.plans import jobs, storage
+from pricewell.session import checkpoint_root
 from pricewell.streaming.feed_stream import run_feed_stream
 from tests.test_prices_and_series import loads_df
 
@@ -84,3 +86,16 @@ def test_long_strings_and_leading_newlines_are_valid_run_logs(spark):
     runs = spark.createDataFrame([("r1", results, "{}"), ("r2", "[1]", None), ("r3", '{"results": [', None)],
                                  "run_id string, results_json string, manifest_json string")
     assert [(r.run_id, r.unique_id) for r in runlogs.run_failures(runs).select("run_id", "unique_id").collect()] == [("r1", "m.a")]
+
+
+def test_jobs_that_compare_with_a_fact_leave_only_their_result(spark, sf0001):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {f.name for f in folder.iterdir()}
+    assert jobs.late_correction_audit(spark, sf0001).count() > 0
+    left = {f.name for f in folder.iterdir()} - before
+    assert len(left) == 1 and next(iter(left)).startswith("pricewell-late-corrections-")
+
+
+def test_the_ingest_log_adds_up_to_the_loaded_table(spark, odd):
+    nights = jobs.ingest_log(spark, odd).orderBy("landing_date").collect()
+    assert nights[-1].table_rows == sum(n.inserted for n in nights) == jobs.feed_ingest_batch(spark, odd).count()
