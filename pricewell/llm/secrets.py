@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.tables import saved
 
+#: What can stand between the lines of a private key: white space, also escaped, and the marks of quoted or joined strings.
+_BREAK = r"""(?:\\[nrt\\]|[\s"'+,;>#*|])"""
+_END_KEY = r"-----END [A-Z ]{0,30}PRIVATE KEY-----"
+#: A private key's body: all up to its END line or, if that is missing, its headers and base64 lines; only the last line may be short.
+_KEY_BODY = (rf"[^-]*+(?:-(?!----)[^-]*+)*+(?={_END_KEY})"
+             rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\\"]*+)*+"
+             rf"(?:(?:{_BREAK}*+[A-Za-z0-9+/]{{16,}}+={{0,2}})++"
+             rf"(?:{_BREAK}++[A-Za-z0-9+/]{{1,15}}+(?:={{1,2}}|(?=[ \t]*(?:[\r\n\"']|\\[nr]|\z))))?)?")
 #: Kind, pattern, group that holds the value, least length of the value. Matches of one kind don't overlap.
 KINDS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -23,7 +31,7 @@ KINDS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
     ("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
     ("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
-    ("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 27),
+    ("private_key", rf"-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY-----({_KEY_BODY})(?:{_END_KEY})?", 1, 0),
     ("url_login", r"://[^/\s:@]{1,64}:([^/\s:@]{3,64})@", 1, 3),
 )
 #: A quick test that every text with a match of any kind passes.
@@ -47,9 +55,11 @@ def secret_spans(documents: DataFrame, owner: str, repository: Sequence[str]) ->
     Null and empty texts have no rows.
     """
     found = []
-    for k, (_, pattern, group, _) in enumerate(KINDS):
+    for k, (kind, pattern, group, _) in enumerate(KINDS):
         whole = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
         value = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
+        if kind == "private_key":  # the same key whatever its line breaks
+            value = F.transform(value, lambda v: F.regexp_replace(v, _BREAK, ""))
         found.append(F.struct(F.lit(k).alias("kind_order"), F.transform(F.split("text", pattern, -1), F.length).alias("gap"),
                               F.transform(whole, F.length).alias("len"),
                               F.transform(value, lambda v: F.struct(
