@@ -21,10 +21,21 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-copies."""
-    groups = simhash.simhash_groups(docs, shingle_words=4, distance=4)
-    copies = saved(groups.where("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One row, that with the smallest id, of each group of near-copies.
+
+    Rows are told apart by id and text: different texts may share an id or have none, and repeated rows are copies.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", secrets.row_key())
+    groups = simhash.simhash_groups(docs.select(row.alias("doc_id"), "text"), shingle_words=4, distance=4)
+    keys = saved(groups.select(F.col("doc_id.row_key").alias("row_key"), F.col("component_id.row_key").alias("first")), "groups")
+    copies = saved(keys.where("row_key <> first").select("row_key"), "copies")
+    repeated = saved(keys.where("row_key = first").groupBy("row_key").count().where("count > 1").select("row_key"), "repeated")
+    kept = docs.select("*", secrets.row_key()).join(broadcast_if_small(copies), "row_key", "left_anti")
+    if not repeated.limit(1).count():
+        return kept.select(*docs.columns)
+    repeated = broadcast_if_small(repeated)
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.join(repeated, "row_key", "left_anti").union(once.select(*kept.columns)).select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, distance: int =
     doc_id of the group; a document without partners is its own group. Words
     are lower-cased (A-Z) and split at ASCII white space; a text with fewer
     words than a shingle is hashed whole, and null or wordless texts have
-    fingerprint 0 and link like any other. doc_id must be an integer; other columns are ignored.
+    fingerprint 0 and link like any other. doc_id can have any type with an order; other columns are ignored.
     """
     prints = saved(simhash(documents, shingle_words), "fingerprints")
     kinds = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "kinds")
