@@ -5,7 +5,8 @@ code, and a stored correction factor makes the code's inner product with
 another vector an unbiased estimate of their cosine, within a known confidence
 bound. Only pairs whose bound reaches the threshold are computed exactly.
 
-Candidates meet in tables keyed by some of the code's bits. The number of tables
+Candidates meet in tables, each keyed by a vector's signs along random directions of its
+own, so that tables miss a pair independently of each other. Their number
 follows from the recall that a pair just at the threshold is to have. A pair
 that meets in several tables is counted in the first of them only, so links are
 counted without listing pairs; equal vectors are one vector with a weight.
@@ -34,12 +35,11 @@ def rotation(dims: int, seed: int) -> np.ndarray:
 
 
 def _tables(n: int, dims: int, threshold: float, seed: int) -> np.ndarray:
-    """Bit positions of each table's key."""
+    """Directions whose signs are each table's key, shape (tables, dims, bits)."""
     agree = 1 - math.acos(threshold) / math.pi
-    bits = min(dims, 62, max(4, round(math.log2(max(n, 1) / PER_KEY + 1))))
+    bits = min(62, max(4, round(math.log2(max(n, 1) / PER_KEY + 1))))
     count = max(1, math.ceil(math.log(1 - RECALL) / math.log(1 - agree**bits))) if agree < 1 else 1
-    rng = np.random.default_rng(seed + 1)
-    return np.stack([rng.permutation(dims)[:bits] for _ in range(count)])
+    return np.random.default_rng(seed + 1).normal(size=(count, dims, bits))
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -48,21 +48,20 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _keys(codes: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    """Key of each code in each table, shape (codes, tables)."""
-    return np.stack([codes[:, bits] @ (1 << np.arange(len(bits), dtype=np.int64)) for bits in tables], 1)
+def _keys(x: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Key of each vector in each table, shape (vectors, tables)."""
+    return np.stack([(x @ directions > 0) @ (1 << np.arange(tables.shape[2], dtype=np.int64)) for directions in tables], 1)
 
 
 def _linked(left: pd.DataFrame, right: pd.DataFrame, table: int, same: bool, turn: np.ndarray, tables: np.ndarray, threshold: float) -> pd.DataFrame:
     """Weights of linked vectors (``a``, ``n``) and links that connect them (``a``, ``b``)."""
     x, y = _unit(left.embedding), _unit(right.embedding)
     rx, ry = x @ turn, y @ turn
-    cx, cy = rx > 0, ry > 0
     root = math.sqrt(x.shape[1])
     factor = np.abs(ry).sum(1) / root  # inner product of each vector with its own code
     bound = ERRORS * np.sqrt(np.maximum(0, 1 / factor**2 - 1) / max(1, x.shape[1] - 1))
-    signs = np.where(cy, 1 / root, -1 / root)
-    kx, ky = _keys(cx, tables[:table]) if table else None, _keys(cy, tables[:table]) if table else None
+    signs = np.where(ry > 0, 1 / root, -1 / root)
+    kx, ky = _keys(x, tables[:table]) if table else None, _keys(y, tables[:table]) if table else None
     a, b = left.vec_id.to_numpy(), right.vec_id.to_numpy()
     n_a, n_b = np.zeros(len(a)), np.zeros(len(b))
     links = []
@@ -133,7 +132,7 @@ def _links_of_length(kinds: DataFrame, dims: int, n: int, threshold: float, seed
 
     def route(batches):
         for batch in batches:
-            keys = _keys(_unit(batch.embedding) @ turn > 0, tables)
+            keys = _keys(_unit(batch.embedding), tables)
             for t in range(len(tables)):
                 yield batch.assign(table=t, key=keys[:, t])
     kind = kinds.schema["embedding"].dataType.simpleString()
