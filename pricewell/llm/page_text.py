@@ -35,8 +35,9 @@ ASIDE_NAME = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|byli
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S)
 _NAME = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-#: The best container holds at least this part of a page's clean text.
+#: An article or main element is the best container if it holds at least this part of a page's clean text.
 MAIN_PART = 0.8
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -120,23 +121,39 @@ def parse_page(source: str) -> Page:
     return page
 
 
-def best_container(page: Page) -> int:
-    """The innermost element with most of the clean text; an article or main part around it is preferred."""
+def _innermost(page: Page, sizes: list[int], part: float) -> int:
+    """The innermost element with more than ``part`` of all blocks' ``sizes``, or the first article on the way to it."""
     weight = [0] * len(page.tag)
-    for element, _, clean in page.blocks:
-        weight[element] += clean
+    for (element, _, _), size in zip(page.blocks, sizes):
+        weight[element] += size
     for k in range(len(weight) - 1, 0, -1):
         weight[page.parent[k]] += weight[k]
     best = 0
     for k in range(1, len(weight)):
-        if page.parent[k] == best and page.tag[k] not in INLINE | {"p"} and weight[k] > MAIN_PART * weight[0]:
+        if page.parent[k] == best and page.tag[k] not in INLINE | HEADINGS | {"p"} and weight[k] > part * weight[0]:
             best = k
             if page.tag[k] == "article":
                 break
-    k = best
+    return best
+
+
+def _is_content(page: Page, block: tuple[int, str, int]) -> bool:
+    """Whether a block is more than links: a heading, a paragraph with words of its own, or mostly text outside links."""
+    element, text, clean = block
+    while page.tag[element] in INLINE:
+        element = page.parent[element]
+    return page.tag[element] in HEADINGS or clean > (0 if page.tag[element] == "p" else len(text) / 2)
+
+
+def best_container(page: Page) -> int:
+    """The article or main part around most of the clean text; without one, the innermost element that leaves out nothing but links."""
+    k = _innermost(page, [clean for *_, clean in page.blocks], MAIN_PART)
     while k > 0 and page.tag[k] not in ("article", "main"):
         k = page.parent[k]
-    return k if k > 0 else best
+    if k > 0:
+        return k
+    content = [int(_is_content(page, block)) for block in page.blocks]
+    return _innermost(page, content, 1 - 0.5 / max(1, sum(content)))
 
 
 def text_at(page: Page, path: int | None) -> str:
