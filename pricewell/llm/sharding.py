@@ -2,7 +2,7 @@
 
 Every group (equal texts) is a vector of bytes, tokens and rows. Vectors
 are placed from the largest to the smallest, each on the shard whose residual capacity
-has the highest dot product with it. A group too large for even shards is cut into
+has the highest dot product with it. A group larger than a whole shard is cut into
 pieces first; groups too small to matter singly are placed together, as parcels.
 The number of vectors is thus bounded by the number of shards, not by the corpus.
 """
@@ -17,7 +17,7 @@ from pricewell.llm.mixing import WORDS
 from pricewell.llm.tables import bucket_of, saved
 
 #: A group is placed alone if it holds over 1/ALONE of a shard by any measure, and cut into quarters
-#: of a shard above half of one. Parcels per shard for all others.
+#: of a shard above a whole one. Parcels per shard for all others.
 ALONE, PARCELS = 200, 400
 #: Extra bytes that each stored row costs.
 ROW_BYTES = 16
@@ -53,7 +53,7 @@ def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:
     groups = saved(slim.groupBy("text_group").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")), "groups")
     total = groups.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures]).first()
     part = F.greatest(*[F.col(m) / max(total[m] / n_shards, 1) for m in measures])
-    heavy = saved(groups.where(part > 1 / ALONE).withColumn("cuts", F.when(part > 0.5, F.ceil(part * 4)).otherwise(1)), "heavy")
+    heavy = saved(groups.where(part > 1 / ALONE).withColumn("cuts", F.when(part > 1, F.ceil(part * 4)).otherwise(1)), "heavy")
     placed = slim.join(F.broadcast(heavy.select("text_group", "cuts")), "text_group", "left").select(
         *slim.columns, F.when(F.col("cuts").isNull(), 0).otherwise(F.col("text_group")).alias("item_group"),
         F.when(F.col("cuts").isNull(), bucket_of("text_group", PARCELS * n_shards)).otherwise(
