@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell.plans.storage import remove_own_folder
 from pricewell.session import new_work_dir
 
 #: Rows up to which a side of a join is broadcast; beyond it Spark shuffles both sides.
@@ -68,3 +72,24 @@ def components(edges: DataFrame) -> DataFrame:
                       .select("node", F.coalesce("parent", "root").alias("root")), "roots")
     least = saved(roots.groupBy("root").agg(F.min(F.least("node", "root")).alias("component_id")), "least")
     return roots.join(least, "root").select("node", "component_id")
+
+
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``saved`` whose tables are removed again when the block ends, whatever ends it.
+
+    What outlives the block must have been written with ``saved`` itself.
+    """
+    made: list[tuple[SparkSession, str]] = []
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        spark = df.sparkSession
+        made.append((spark, new_work_dir(spark, label)))
+        df.write.parquet(made[-1][1])
+        return spark.read.schema(df.schema).parquet(made[-1][1])
+
+    try:
+        yield keep
+    finally:
+        for spark, path in made:
+            remove_own_folder(spark, path)
