@@ -68,3 +68,8 @@ def ascii_digits(c: Column) -> Column:
     """Rewrite every Unicode decimal digit to its ASCII digit."""
     src, dst = _unicode_digit_tables()
     return F.translate(c, src, dst)
+
+
+def printed(value: Column, decimals: Column) -> Column:
+    """A double printed to ``decimals`` places from its exact binary value."""
+    return F.replace(F.call_function("format_number", value, decimals), F.lit(","), F.lit(""))

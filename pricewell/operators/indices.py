@@ -59,6 +59,15 @@ def rebased_long(history: DataFrame, base: float = 100.0) -> DataFrame:
                     (F.try_divide(F.col("close_price"), F.col("_base")) * F.lit(base)).alias("rebased")))
 
 
+def rebased_matrix(history: DataFrame, base: float = 100.0) -> DataFrame:
+    """Date-by-ticker matrix of all tickers: a row per date, its cells as a map from ticker to rebased close.
+
+    A map takes any number of tickers, where a column for each would not. Tickers without a price on the first date have no cells.
+    """
+    cell = F.when(F.col("rebased").isNotNull(), F.struct("ticker", "rebased"))
+    return rebased_long(history, base).groupBy("trade_date").agg(F.map_from_entries(F.sort_array(F.collect_list(cell))).alias("rebased"))
+
+
 def rebased_pivot(history: DataFrame, tickers: list[str], base: float = 100.0) -> DataFrame:
     """Date-by-ticker matrix of rebased closes for the given tickers.
 

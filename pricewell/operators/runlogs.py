@@ -6,6 +6,9 @@ declared schemas; text that is NULL or not a JSON object counts as missing.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,17 +70,20 @@ def _subject(node: Column) -> Column:
     return F.when(node["resource_type"] == "test", F.coalesce(attached, F.try_element_at(node["depends_on"]["nodes"], F.lit(1))))
 
 
+def failed_results(runs: DataFrame) -> DataFrame:
+    """One row per failed result ``r`` of each run, with its lower-case ``status`` and the run's parsed logs."""
+    results = F.coalesce(F.col("_run.results"), F.array().cast(T.ArrayType(RESULT)))
+    return (parsed_runs(runs).select("run_id", F.col("_run.metadata.generated_at").alias("generated_at"), "_nodes", F.explode(results).alias("r"))
+            .withColumn("status", _status(F.col("r.status"))).filter(F.col("status").isin(FAIL_STATUSES)))
+
+
 def run_failures(runs: DataFrame) -> DataFrame:
     """Failed nodes of each run, named and typed from the run's manifest.
 
     A test's subject is its attached node, else its first dependency. Compiled
     SQL is cut to a fixed length, with the number of dropped characters kept.
     """
-    results = (parsed_runs(runs)
-               .select("run_id", "_nodes", F.explode(F.coalesce(F.col("_run.results"),
-                                                                F.array().cast(T.ArrayType(RESULT)))).alias("r"))
-               .withColumn("status", _status(F.col("r.status")))
-               .filter(F.col("status").isin(FAIL_STATUSES)))
+    results = failed_results(runs)
     node = F.try_element_at(F.col("_nodes"), F.col("r.unique_id"))
     rtype = F.coalesce(node["resource_type"], F.lit("unknown"))
     code = F.col("r.compiled_code")
@@ -93,6 +99,46 @@ def run_failures(runs: DataFrame) -> DataFrame:
         F.coalesce(F.greatest(F.length(code) - F.lit(MAX_SQL_CHARS), F.lit(0)), F.lit(0)).cast("bigint").alias("code_cut"))
 
 
+def dependents(start: str, needed_by: dict[str, list[str]]) -> dict[str, int]:
+    """Every node that needs ``start``, directly or through others, with the fewest steps to it; never ``start`` itself."""
+    steps, front, distance = {start: 0}, [start], 0
+    while front:
+        distance += 1
+        front = [n for n in dict.fromkeys(n for node in front for n in needed_by.get(node, ())) if n not in steps]
+        steps.update(dict.fromkeys(front, distance))
+    del steps[start]
+    return steps
+
+
+def _taken_down(failed: pd.Series, starts: pd.Series, nodes: pd.Series, needs: pd.Series) -> pd.Series:
+    runs = []
+    for run_failed, run_starts, run_nodes, run_needs in zip(failed, starts, nodes, needs):
+        needed_by = defaultdict(list)
+        for node, needed in zip(run_nodes, run_needs):
+            for n in needed if needed is not None else ():
+                needed_by[n].append(node)
+        reached = {start: dependents(start, needed_by) for start in set(run_starts)}
+        runs.append([{"failed_id": f, "affected_id": node, "distance": d} for f, start in zip(run_failed, run_starts) for node, d in reached[start].items()])
+    return pd.Series(runs)
+
+
+def failure_reach(runs: DataFrame) -> DataFrame:
+    """Per run and failed node, every node that depends on it, directly or through others, and the fewest steps to it.
+
+    A failed test stops what depends on the table it checks, so its search starts there. Tests are neither listed
+    nor passed through, and loops end the search. A run's whole graph lies in its own row, so nothing is shuffled.
+    """
+    node = lambda r: F.try_element_at(F.col("_nodes"), r["unique_id"])
+    start = lambda r: F.when(node(r)["resource_type"] == "test", _subject(node(r))).otherwise(r["unique_id"])
+    failed = F.filter(F.col("_run.results"), lambda r: _status(r["status"]).isin(FAIL_STATUSES))
+    failed = F.array_distinct(F.transform(failed, lambda r: F.struct(r["unique_id"].alias("id"), start(r).alias("start"))))
+    models = F.filter(F.map_entries("_nodes"), lambda e: ~e["value"]["resource_type"].eqNullSafe(F.lit("test")))
+    search = F.pandas_udf(_taken_down, "array<struct<failed_id:string,affected_id:string,distance:int>>")
+    return (parsed_runs(runs).select("run_id", F.filter(failed, lambda f: f["start"].isNotNull()).alias("f"), models.alias("m")).where((F.size("f") > 0) & (F.size("m") > 0))
+            .select("run_id", F.explode(search("f.id", "f.start", "m.key", F.transform("m", lambda e: e["value"]["depends_on"]["nodes"]))).alias("r"))
+            .select("run_id", "r.*"))
+
+
 def run_summary(runs: DataFrame) -> DataFrame:
     """Per run: failure and warning counts and 'clean', 'failures_found' or
     'no_run_results'. Counting is done inside each row's result array, so
@@ -135,6 +181,12 @@ def test_history(runs: DataFrame) -> DataFrame:
         "unique_id", "d.*", "n_runs", "n_failed", F.coalesce("failing_runs", F.lit(0)).cast("long").alias("failing_runs"), "failing_since")
 
 
+def tool_calls(name: str) -> Column:
+    """How often an event called the tool of that name."""
+    calls = F.coalesce(F.col("tool_calls"), F.array().cast("array<struct<name:string>>"))
+    return F.size(F.filter(calls, lambda c: c["name"] == F.lit(name)))
+
+
 def trace_summary(events: DataFrame, sql_tool: str = "run_sql") -> DataFrame:
     """Per trace: question, stop reason, elapsed time, token totals, turns and
     SQL tool calls. Identical event rows count once."""
@@ -142,8 +194,6 @@ def trace_summary(events: DataFrame, sql_tool: str = "run_sql") -> DataFrame:
     is_turn = F.col("event") == "turn"
     is_start = F.col("event") == "run_start"
     is_end = F.col("event") == "run_end"
-    sql_calls = F.size(F.filter(F.coalesce(F.col("tool_calls"), F.array().cast("array<struct<name:string>>")),
-                                lambda c: c["name"] == F.lit(sql_tool)))
     return (ev.groupBy("trace_id")
             .agg(F.max_by(F.when(is_start, F.col("question")), F.when(is_start, F.col("ts"))).alias("question"),
                  F.max_by(F.when(is_end, F.col("stop")), F.when(is_end, F.col("ts"))).alias("stop"),
@@ -151,4 +201,4 @@ def trace_summary(events: DataFrame, sql_tool: str = "run_sql") -> DataFrame:
                  F.sum(F.when(is_turn, F.col("input_tokens"))).alias("input_tokens"),
                  F.sum(F.when(is_turn, F.col("output_tokens"))).alias("output_tokens"),
                  F.count_if(is_turn).alias("n_turns"),
-                 F.coalesce(F.sum(F.when(is_turn, sql_calls)), F.lit(0)).cast("bigint").alias("sql_calls")))
+                 F.coalesce(F.sum(F.when(is_turn, tool_calls(sql_tool))), F.lit(0)).cast("bigint").alias("sql_calls")))

@@ -426,12 +426,12 @@ def sector_index_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebased_pivot(spark: SparkSession, data_dir: str, tickers: list[str] | None = None) -> DataFrame:
     """Holdings and benchmarks rebased to the first date of the whole matrix.
 
-    With ``tickers``, the ones to chart, a date-by-ticker matrix with a column for each;
-    without, the same numbers for all of them as rows (trade_date, ticker, rebased).
+    A date-by-ticker matrix: with ``tickers``, the ones to chart, a column for each; without, one
+    map column ``rebased`` with the cells of all of them.
     """
     from pricewell.operators import indices
     hist = price_history(spark, data_dir, only_flagged=True)
-    return indices.rebased_long(hist) if tickers is None else indices.rebased_pivot(hist, tickers)
+    return indices.rebased_matrix(hist) if tickers is None else indices.rebased_pivot(hist, tickers)
 
 
 # ---------------------------------------------------------------------------

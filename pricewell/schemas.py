@@ -101,6 +101,13 @@ TRACE_EVENTS = T.StructType([
     T.StructField("elapsed_s", T.DoubleType()),
 ])
 
+DESK_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("desk", T.StringType()),
+    T.StructField("report_date", T.DateType()),
+    T.StructField("text", T.StringType()),
+])
+
 PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -121,6 +128,9 @@ TABLES = {
     "report_files": REPORT_FILES,
     "run_artifacts": RUN_ARTIFACTS,
     "trace_events": TRACE_EVENTS,
+    "desk_reports": DESK_REPORTS,
+    "desk_evidence": REPORT_EVIDENCE,
+    "project_runs": RUN_ARTIFACTS,
     "pages": PAGES,
 }
 

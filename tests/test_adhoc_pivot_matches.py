@@ -42,8 +42,9 @@ def test_rebased_pivot_matches_pandas(spark, request, sf):
     data_dir = request.getfixturevalue(sf)
     hist = jobs.price_history(spark, data_dir, only_flagged=True).toPandas()
     got = jobs.rebased_pivot(spark, data_dir, sorted(set(hist.ticker))).toPandas().set_index("trade_date").sort_index()
-    long = jobs.rebased_pivot(spark, data_dir).toPandas().pivot(index="trade_date", columns="ticker", values="rebased").sort_index()
-    pd.testing.assert_frame_equal(got, long[got.columns], check_names=False)
+    cells = {r["trade_date"]: r["rebased"] for r in jobs.rebased_pivot(spark, data_dir).collect()}
+    matrix = pd.DataFrame.from_dict(cells, orient="index").reindex(index=got.index, columns=got.columns)
+    pd.testing.assert_frame_equal(got, matrix, check_names=False)
     wide = hist.pivot_table(index="trade_date", columns="ticker", values="close_price", aggfunc="mean").sort_index()
     expected = wide / wide.iloc[0] * 100
     assert list(got.columns) == sorted(expected.columns)
