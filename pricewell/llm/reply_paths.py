@@ -43,8 +43,10 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     with scratch() as keep_until_end:
         nodes = messages.groupBy("id").agg(F.min("parent").alias("parent"), F.max(F.coalesce("score", F.lit(0.0)).cast("double")).alias("total"))
         known = nodes.select(F.col("id").alias("up"))
+        # Roots take no part in the join, where all null parents would meet in one task.
+        answers = nodes.where("parent is not null").join(known, F.col("parent") == F.col("up"), "left")
         state = keep_until_end(
-            nodes.join(known, F.col("parent") == F.col("up"), "left")
+            answers.union(nodes.where("parent is null").withColumn("up", F.col("parent")))
             .select("id", "up", "total", F.lit(1).cast("long").alias("length"), F.col("id").alias("root")), "replies")
         answered, count, stretches = state.select(F.col("up").alias("answered")), state.count(), []
         while 1 << len(stretches) <= count and state.where("up is not null").limit(1).count():
