@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,13 +26,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript template iframe svg math select object xmp".split())
 ASIDE = frozenset("head nav footer aside form menu dialog button".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that a slash can close at once.
+FOREIGN = frozenset("svg math".split())
 #: Elements that end an open paragraph.
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
-#: Words in a class, id or role that mark navigation, notices, adverts or comments.
-ASIDE_NAME = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|byline-share|comments?|comment-\w+|consent|cookies?|disqus|footer|masthead|menu|"
+#: A class, id or role that marks navigation, notices, adverts or comments. Names such as has-sidebar say what lies elsewhere.
+ASIDE_NAME = re.compile(r"(?:(?:site|page|main|post|entry|article|blog|global|top|bottom|left|right|primary|secondary|cookie|social|user|reader)[-_]+)*"
+                        r"(?:ads?|advert\w*|banner|breadcrumbs?|byline-share|comments?|consent|cookies?|disqus|footer|masthead|menu|"
                         r"nav|navbar|navigation|newsletter|notices?|pagination|pager|popup|modal|promo\w*|recommend\w*|related|replies|respond|share|sharing|"
-                        r"sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget|alert|contentinfo|complementary|search)(?:$|[^a-z])")
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S)
+                        r"sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget|alert|contentinfo|complementary|search)(?:[-_].*)?")
+#: A tag's attributes may hold quotes and, inside quoted values, angle brackets.
+_ATTRIBUTES = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+"""
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)", re.S)
 _NAME = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: An article or main element is the best container if it holds at least this part of a page's clean text.
@@ -48,13 +53,31 @@ class Page:
     path: list[int] = field(default_factory=lambda: [0])
     tag: list[str] = field(default_factory=lambda: [""])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters outside links
+    dropped: Counter[str] = field(default_factory=Counter)  # characters dropped for the name of an element around them
 
 
 def parse_page(source: str) -> Page:
-    """Visible blocks outside menus, notices, comments and the like."""
+    """Visible blocks outside menus, notices, comments and the like.
+
+    A name that would drop the page's text itself, leaving no paragraph, marks nothing on that page.
+    """
+    ignored: set[str] = set()
+    while True:
+        page = _parse(source, ignored)
+        clean = sum(size for *_, size in page.blocks)
+        name, size = max(page.dropped.items(), key=lambda d: d[1], default=("", 0))
+        if size <= 10 * clean or any(page.tag[element] == "p" for element, *_ in page.blocks):
+            return page
+        ignored.add(name)
+
+
+def _parse(source: str, ignored: set[str]) -> Page:
     page, open_, aside = Page(), [0], 0  # aside: depth from which text is dropped, or 0
+    reason = ""  # the name for which it is dropped
+    places: defaultdict[str, list[int]] = defaultdict(list)  # depths of the open elements of each tag
+    outer = [0]  # depths of the open elements that are not inline
     text: list[str] = []
-    linked, in_link, at = 0, 0, 0
+    linked, at = 0, 0
 
     def close_block() -> None:
         nonlocal linked
@@ -66,9 +89,12 @@ def parse_page(source: str) -> Page:
         linked = 0
 
     def leave(depth: int) -> None:
-        nonlocal aside, in_link
-        in_link -= sum(page.tag[e] == "a" for e in open_[depth:]) if in_link else 0
-        del open_[depth:]
+        nonlocal aside
+        while len(open_) > depth:
+            tag = page.tag[open_.pop()]
+            places[tag].pop()
+            if tag not in INLINE:
+                outer.pop()
         if aside >= depth:
             aside = 0
 
@@ -76,7 +102,9 @@ def parse_page(source: str) -> Page:
         nonlocal linked
         if part and not aside:
             text.append(part)
-            linked += len(part) if in_link else 0
+            linked += len(part) if places["a"] else 0
+        elif reason and not places["a"]:
+            page.dropped[reason] += len(part.strip())
 
     while (m := _TAG.search(source, at)):
         add(source[at:m.start()])
@@ -89,33 +117,37 @@ def parse_page(source: str) -> Page:
                 close_block()
             continue
         if m[1]:
-            depth = next((k for k in range(len(open_) - 1, 0, -1) if page.tag[open_[k]] == tag), 0)
             if tag not in INLINE:
                 close_block()
-            if depth:
-                leave(depth)
+            if places[tag]:
+                leave(places[tag][-1])
             continue
         if tag in RAW:
+            if tag in FOREIGN and m[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
             continue
         if tag not in INLINE:
             close_block()
         for ended in ("p",) if tag in ENDS_P else ("li",) if tag == "li" else ():
-            k = next((k for k in range(len(open_) - 1, 0, -1) if page.tag[open_[k]] not in INLINE), 0)
-            if k and page.tag[open_[k]] == ended:
-                leave(k)
+            if page.tag[open_[outer[-1]]] == ended:
+                leave(outer[-1])
         names = " ".join(a or b or c for _, a, b, c in _NAME.findall(m[3])).lower() if m[3] else ""
-        main = any(page.tag[e] in ("article", "main") for e in open_)
+        inside = bool(places["article"] or places["main"])
         page.parent.append(open_[-1])
         step = f"{page.path[open_[-1]]}/{tag}.{re.sub('[0-9]+', '#', names)}"
         page.path.append(xxhash.xxh64_intdigest(step) >> 1)
         page.tag.append(tag)
         open_.append(len(page.tag) - 1)
-        in_link += tag == "a"
-        if not aside and (tag in ASIDE or tag == "header" and not main or names and tag not in ("html", "body") and ASIDE_NAME.search(names)
-                          or m[3] and _HIDDEN.search(m[3])):
-            aside = len(open_) - 1
+        places[tag].append(len(open_) - 1)
+        if tag not in INLINE:
+            outer.append(len(open_) - 1)
+        if not aside:
+            named = tag not in ("html", "body") and (inside or tag not in ("article", "main"))
+            reason = next((n for n in names.split() if n not in ignored and ASIDE_NAME.fullmatch(n)), "") if named else ""
+            if reason or tag in ASIDE or tag == "header" and not inside or m[3] and _HIDDEN.search(m[3]):
+                aside = len(open_) - 1
     add(source[at:])
     close_block()
     return page
