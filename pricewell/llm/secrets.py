@@ -29,15 +29,15 @@ KINDS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
-    ("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
+    ("github", r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{36,}", 0, 40),
     ("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
     ("private_key", rf"-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY-----({_KEY_BODY})(?:{_END_KEY})?", 1, 0),
-    ("url_login", r"://[^/\s:@]{1,64}:([^/\s:@]{3,64})@", 1, 3),
+    ("url_login", r"://[^/\s:@]++:([^/\s:@]{3,}+)@", 1, 3),
 )
 #: A quick test that every text with a match of any kind passes.
-ANY = r"(?i:pass(?:word|wd)|secret|token|api_?key)|AKIA[A-Z0-9]|[0-9a-f]{16}|gh[pousr]_|eyJ|-----BEGIN|://[^/\s:@]{1,64}:"
-#: From this many distinct owners on, a value is an example.
-EXAMPLE_OWNERS = 4
+ANY = r"(?i:pass(?:word|wd)|secret|token|api_?key)|AKIA[A-Z0-9]|[0-9a-f]{16}|gh[pousr]_|github_pat_|eyJ|-----BEGIN|://[^/\s:@]++:"
+#: From this many distinct owners on, a value is an example; with fewer, but more than one, if it lies in many repositories.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 4, 12
 #: A live credential has at least this many different characters.
 MIN_CHARACTERS = 6
 
@@ -82,7 +82,8 @@ def secret_spans(documents: DataFrame, owner: str, repository: Sequence[str]) ->
     held = spans.groupBy("hash", "owner", "repository").count().groupBy("hash").agg(
         F.count_distinct(F.coalesce("owner", F.lit("\0"))).alias("owners"), F.count("*").alias("repositories"))
     spans = spans.join(saved(held, "owners"), "hash")
-    verdict = (F.when(F.col("owners") >= EXAMPLE_OWNERS, "example")
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    verdict = (F.when(copied, "example")
                .when(F.col("chars") >= MIN_CHARACTERS, "live").otherwise("weak"))
     name = F.element_at(F.array(*[F.lit(k) for k, *_ in KINDS]), F.col("kind_order") + 1)
     return spans.select("row_key", "doc_id", name.alias("kind"), "kind_order", "start", "end", "owners", "repositories",
