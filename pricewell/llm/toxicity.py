@@ -70,22 +70,22 @@ def segments(at: list[int], score: list[float], drift: float = DRIFT) -> list[tu
     of disjoint segments, none of which can be extended or split to score more.
     """
     found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum through it
+    lower: list[int] = []  # for each segment, the last one before it with a lower sum before it, or -1
     total, previous = 0.0, -1
     for t, gain in zip(at, score):
         before = total - drift * (t - previous - 1)
         total, previous = before + gain, t
-        first, low = t, before
+        first, low, k = t, before, len(found) - 1
         while True:
-            k = len(found) - 1
-            skipped = []
             while k >= 0 and found[k][2] >= low:
-                skipped.append(k)
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][3] >= total:
                 found.append((first, t, low, total))
+                lower.append(k)
                 break
-            first, low = found[k][0], found[k][2]
-            del found[k:]
+            first, low, next_lower = found[k][0], found[k][2], lower[k]
+            del found[k:], lower[k:]
+            k = next_lower
     return [(a, b, high - low) for a, b, low, high in found]
 
 
