@@ -5,21 +5,25 @@ bit slices: one bitmap over the rows per binary digit. A query's score is then
 added up for all rows at once with bitmap arithmetic, and the k best are found from the most significant
 slice of the sum downward. Quantisation leaves a known margin; rows within it
 of the k-th best are scored again exactly, so the result is exact.
+
+Every row is shuffled once, to its block. The queries follow it there and pass by in small parts,
+so that a block's index is built once and a task holds no more than one block and one part.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.llm.tables import bucket_of, saved
 
-#: Rows and queries that one task takes together; digits kept of attributes and of query weights.
-ROWS, QUERIES = 4096, 512
+#: Rows of a block and queries scored at once; digits kept of attributes and of query weights.
+ROWS, QUERIES = 16384, 256
 ROW_DIGITS, WEIGHT_DIGITS = 7, 8
 
 
@@ -43,15 +47,22 @@ def _above(sums: list[np.ndarray], valid: np.ndarray, k: int) -> list[np.ndarray
     return digits[::-1]
 
 
-def block_top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Block:
+    """Rows with their bit slices, built once for all queries."""
+
+    def __init__(self, rows: np.ndarray, row_ids: np.ndarray):
+        self.rows, self.row_ids = rows, row_ids
+        low = rows.min(0)
+        self.shift = max(0, int((rows - low).max(initial=0)).bit_length() - ROW_DIGITS)
+        self.words = -(-len(rows) // 64)
+        self.index = _slices((rows - low) >> self.shift, ROW_DIGITS, self.words)
+
+
+def block_top(block: Block, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best rows of one block for each query: (query position, row position, score)."""
-    low = rows.min(0)
-    span = int((rows - low).max(initial=0))
-    shift = max(0, span.bit_length() - ROW_DIGITS)
+    rows, row_ids, shift, words, index = block.rows, block.row_ids, block.shift, block.words, block.index
     weight = np.abs(queries)
     drop = max(0, int(weight.max(initial=0)).bit_length() - WEIGHT_DIGITS)
-    words = -(-len(rows) // 64)
-    index = _slices((rows - low) >> shift, ROW_DIGITS, words)
     kept, top = weight >> drop, (1 << ROW_DIGITS) - 1
     n_sums = max(1, int(kept.sum(1).max(initial=0) * top).bit_length())
     sums = [np.zeros((len(queries), words), np.uint64) for _ in range(n_sums)]
@@ -103,22 +114,37 @@ def top_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
 
     ``vectors`` has vec_id and ``values`` (array<long> without nulls); ``is_query`` is a
     condition on it. Only vectors of equal length are compared. Ties go to the smaller
-    vec_id; a row is never its own result. Returns query_id, ``rank`` from 1, vec_id, ``score``.
+    vec_id; a row is never its own result, nor is one with its vec_id. Returns query_id, ``rank`` from 1, vec_id,
+    ``score``; rows without id or values take no part, an empty table gives an empty result. Scores have to fit into a long.
     """
-    vectors = saved(vectors.select("vec_id", "values", F.size("values").alias("dims"), is_query.alias("is_query")), "vectors")
+    vectors = saved(vectors.where("vec_id is not null and values is not null").select("vec_id", "values", F.size("values").alias("dims"), is_query.alias("is_query")), "vectors")
     count = vectors.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
-    blocks, parts = math.ceil(count["rows"] / ROWS) or 1, math.ceil(count["queries"] / QUERIES) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = vectors.select("dims", "vec_id", "values", bucket_of("vec_id", blocks).cast("int").alias("block"), every(parts).alias("part"))
-    queries = vectors.where("is_query").select("dims", "vec_id", "values", bucket_of("vec_id", parts, 1).cast("int").alias("part"), every(blocks).alias("block"))
-
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(held):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        a, b = asked.vec_id.to_numpy(), held.vec_id.to_numpy()
-        q, r, score = block_top(np.stack(asked["values"]).astype(np.int64), a, np.stack(held["values"]).astype(np.int64), b, k)
-        return pd.DataFrame({"query_id": a[q], "vec_id": b[r], "score": score})
-    keys = ["dims", "block", "part"]
-    found = queries.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+    blocks = math.ceil(vectors.count() / ROWS) or 1
+    rows = vectors.select("dims", bucket_of("vec_id", blocks).cast("int").alias("block"), F.lit(0).alias("asks"), "vec_id", "values")
+    queries = vectors.where("is_query").select("dims", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(1).alias("asks"), "vec_id", "values")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, block = None, [], None
+        for batch in batches:
+            kind = np.stack([np.asarray(batch[c]) for c in ("dims", "block", "asks")], 1)
+            cuts = [0, *(np.flatnonzero((kind[1:] != kind[:-1]).any(1)) + 1).tolist(), len(kind)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a == b:
+                    continue
+                dims, number, asks = kind[a].tolist()
+                if key != (dims, number):
+                    key, held, block = (dims, number), [], None
+                ids, values = np.asarray(batch["vec_id"][a:b]), np.asarray(batch["values"][a:b].flatten()).reshape(b - a, dims)
+                if not asks:
+                    held.append((values, ids))
+                    continue
+                if block is None and held:
+                    block = Block(*(np.concatenate(x) for x in zip(*held)))
+                for q in range(0, len(ids) if block else 0, QUERIES):
+                    asked, row, score = block_top(block, values[q:q + QUERIES], ids[q:q + QUERIES], k)
+                    yield pa.record_batch({"query_id": ids[q:q + QUERIES][asked], "vec_id": block.row_ids[row], "score": score})
+    # Within a block, its rows come before the queries.
+    found = rows.union(queries).repartition("dims", "block").sortWithinPartitions("dims", "block", "asks").mapInArrow(
+        search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
