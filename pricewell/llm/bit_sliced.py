@@ -118,7 +118,6 @@ def top_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
     ``score``; rows without id or values take no part, an empty table gives an empty result. Scores have to fit into a long.
     """
     vectors = saved(vectors.where("vec_id is not null and values is not null").select("vec_id", "values", F.size("values").alias("dims"), is_query.alias("is_query")), "vectors")
-    count = vectors.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
     blocks = math.ceil(vectors.count() / ROWS) or 1
     rows = vectors.select("dims", bucket_of("vec_id", blocks).cast("int").alias("block"), F.lit(0).alias("asks"), "vec_id", "values")
     queries = vectors.where("is_query").select("dims", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(1).alias("asks"), "vec_id", "values")
