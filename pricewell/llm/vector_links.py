@@ -5,6 +5,9 @@ code, and a stored correction factor makes the code's inner product with
 another vector an unbiased estimate of their cosine, within a known confidence
 bound. Only pairs whose bound reaches the threshold are computed exactly.
 
+Codes and factors are stored once per vector, and only they are sent to every table. They
+tell which vectors may have a link there; whole vectors follow for these alone.
+
 Candidates meet in tables, each keyed by a vector's signs along random directions of its
 own, so that tables miss a pair independently of each other. Their number
 follows from the recall that a pair just at the threshold is to have. A pair
@@ -53,13 +56,44 @@ def _keys(x: np.ndarray, tables: np.ndarray) -> np.ndarray:
     return np.stack([(x @ directions > 0) @ (1 << np.arange(tables.shape[2], dtype=np.int64)) for directions in tables], 1)
 
 
+def _codes(x: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's rotated components in whole steps from -127 to 127, whose signs are its code; the step; the correction factor."""
+    rotated = x @ turn
+    step = np.abs(rotated).max(1) / 127
+    whole = np.rint(rotated / step[:, None]).astype(np.int8)
+    return whole, step, (rotated * np.where(whole > 0, 1, -1)).sum(1) / math.sqrt(x.shape[1])
+
+
+def _bound(factor: np.ndarray, dims: int) -> np.ndarray:
+    """How far a code's estimate can lie below the cosine."""
+    return ERRORS * np.sqrt(np.maximum(0, 1 / factor**2 - 1) / max(1, dims - 1))
+
+
+def _may_link(left: pd.DataFrame, right: pd.DataFrame, same: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors of both sides have a partner whose estimated cosine, from stored codes alone, may reach the threshold."""
+    whole = lambda side: np.frombuffer(b"".join(side.code), np.int8).reshape(len(side), -1)
+    x, y = whole(left) * left.step.to_numpy()[:, None], whole(right)
+    factor, dims = right.factor.to_numpy(), y.shape[1]
+    # Rounding to whole steps moves an estimate by at most half a step for each component.
+    slack, signs = left.step.to_numpy() * math.sqrt(dims) / 2, np.where(y > 0, 1, -1).T / math.sqrt(dims)
+    bound = _bound(factor, dims)
+    in_left, in_right = np.zeros(len(left), bool), np.zeros(len(right), bool)
+    for k in range(0, len(x), 512):
+        near = (x[k:k + 512] @ signs + slack[k:k + 512, None]) / factor + bound >= threshold
+        if same:
+            near[np.arange(len(near)), np.arange(k, k + len(near))] = False
+        in_left[k:k + 512] = near.any(1)
+        in_right |= near.any(0)
+    return in_left, in_right
+
+
 def _linked(left: pd.DataFrame, right: pd.DataFrame, table: int, same: bool, turn: np.ndarray, tables: np.ndarray, threshold: float) -> pd.DataFrame:
     """Weights of linked vectors (``a``, ``n``) and links that connect them (``a``, ``b``)."""
     x, y = _unit(left.embedding), _unit(right.embedding)
     rx, ry = x @ turn, y @ turn
     root = math.sqrt(x.shape[1])
     factor = np.abs(ry).sum(1) / root  # inner product of each vector with its own code
-    bound = ERRORS * np.sqrt(np.maximum(0, 1 / factor**2 - 1) / max(1, x.shape[1] - 1))
+    bound = _bound(factor, x.shape[1])
     signs = np.where(ry > 0, 1 / root, -1 / root)
     kx, ky = _keys(x, tables[:table]) if table else None, _keys(y, tables[:table]) if table else None
     a, b = left.vec_id.to_numpy(), right.vec_id.to_numpy()
@@ -130,25 +164,37 @@ def vector_links(vectors: DataFrame, threshold: float = 0.9, seed: int = 0) -> D
 def _links_of_length(kinds: DataFrame, dims: int, n: int, threshold: float, seed: int) -> DataFrame:
     turn, tables = rotation(dims, seed), _tables(n, dims, threshold, seed)
 
-    def route(batches):
+    def encode(batches):
         for batch in batches:
-            keys = _keys(_unit(batch.embedding), tables)
-            for t in range(len(tables)):
-                yield batch.assign(table=t, key=keys[:, t])
-    kind = kinds.schema["embedding"].dataType.simpleString()
-    routed = saved(kinds.mapInPandas(route, f"vec_id long, embedding {kind}, copies long, table int, key long"), "routed")
+            if len(batch):
+                x = _unit(batch.embedding)
+                whole, step, factor = _codes(x, turn)
+                yield pd.DataFrame({"vec_id": batch.vec_id, "code": [w.tobytes() for w in whole], "step": step, "factor": factor, "keys": list(_keys(x, tables))})
+    codes = saved(kinds.mapInPandas(encode, "vec_id long, code binary, step double, factor double, keys array<long>"), "codes")
+    routed = codes.select("vec_id", "code", "step", "factor", F.posexplode("keys").alias("table", "key"))
     sizes = routed.groupBy("table", "key").count().where("count > 1")
     cuts = saved(sizes.select("table", "key", F.ceil(F.col("count") / PIECE).alias("cuts")), "cuts")
     cut = routed.join(cuts, ["table", "key"]).withColumn("piece", F.pmod(F.xxhash64("vec_id"), "cuts"))
     # Each piece of a crowded key meets each other piece once, in a group of its own.
     meets = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1))).select(
-        "vec_id", "embedding", "copies", "table", "key", F.least("piece", "other").alias("i"), F.greatest("piece", "other").alias("j"),
+        "vec_id", "code", "step", "factor", "table", "key", F.least("piece", "other").alias("i"), F.greatest("piece", "other").alias("j"),
         (F.col("piece") > F.col("other")).cast("int").alias("side"))
 
+    def choose(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        same = key[2] == key[3]
+        left, right = group[group.side == 0], group if same else group[group.side == 1]
+        chosen = group[:0]
+        if len(left) and len(right):
+            in_left, in_right = _may_link(left, right, same, threshold)
+            chosen = left[in_left | in_right] if same else pd.concat([left[in_left], right[in_right]])
+        return chosen[["vec_id", "table", "key", "i", "j", "side"]]
+    groups = ["table", "key", "i", "j"]
+    chosen = saved(meets.groupBy(*groups).applyInPandas(choose, "vec_id long, table int, key long, i long, j long, side int"), "chosen")
+
     def search(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         same = key[2] == key[3]
         left, right = group[group.side == 0], group if same else group[group.side == 1]
         if not len(left) or not len(right):
             return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
         return _linked(left, right, int(key[0]), same, turn, tables, threshold)
-    return meets.groupBy("table", "key", "i", "j").applyInPandas(search, "a long, b long, n long")
+    return chosen.join(kinds, "vec_id").groupBy(*groups).applyInPandas(search, "a long, b long, n long")
