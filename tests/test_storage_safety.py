@@ -14,7 +14,7 @@ from pricewell.operators import prices as P
 from pricewell.operators import runlogs
 from pricewell.plans import jobs, storage
 from pricewell.session import checkpoint_root
-from pricewell.streaming.feed_stream import run_feed_stream
+from pricewell.streaming.feed_stream import run_feed_stream, upsert_micro_batch
 from tests.test_prices_and_series import loads_df
 
 
@@ -81,6 +81,31 @@ def test_the_stream_equals_the_batch_after_a_restart(spark, sf0001, tmp_path):
     assert storage.stored_buckets(spark, raw) == storage.DEFAULT_BUCKETS
 
 
+def test_micro_batches_count_at_once_and_leave_partitions_to_a_later_merge(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    storage.upsert_raw_table(spark, path, loads_df(spark, [("AAAAA", d, 10.0, 5) for d in (0, 31)]))
+    stored = lambda: {f: f.stat().st_mtime_ns for f in Path(path).glob("trade_month=*/*/*.parquet")}
+    before, apply = stored(), upsert_micro_batch(path)
+    closes = lambda: [r.close for r in storage.read_raw_table(spark, path).orderBy("ticker", "trade_date").collect()]
+    cells = lambda close, landed: (loads_df(spark, [("AAAAA", 31, close, landed)]).withColumnRenamed("ingested_at", "landed_at")
+                                   .withColumns({c: F.col(c).cast("string") for c in ("open", "high", "low", "close", "adj_close", "volume")}))
+    for epoch, (close, landed, seen) in enumerate([(12.0, 7, 12.0), (11.0, 6, 12.0), (9.0, 1, 12.0), (13.0, 8, 13.0)]):
+        apply(cells(close, landed), epoch)
+        assert closes() == [10.0, seen]
+    assert stored() == before
+    assert storage.merge_added_upserts(spark, path) == 4 and stored() != before
+    assert closes() == [10.0, 13.0] and not list(Path(path).glob("_*-*"))
+
+
+def test_upserts_that_another_run_added_are_merged_once_and_kept(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "raw")
+    storage.add_upsert(path, loads_df(spark, [("AAAAA", 0, 10.0, 5)]))
+    monkeypatch.setattr(storage, "_added_here", set())
+    storage.upsert_raw_table(spark, path, loads_df(spark, [("AAAAA", 0, 11.0, 1), ("BBBBB", 0, 5.0, 1)]))
+    assert sorted(r.close for r in storage.read_raw_table(spark, path).collect()) == [5.0, 11.0]
+    assert storage.merge_added_upserts(spark, path) == 0 and len(list(Path(path).glob("_upsert-*"))) == 1
+
+
 def test_long_strings_and_leading_newlines_are_valid_run_logs(spark):
     results = "\n" + json.dumps({"results": [{"unique_id": "m.a", "status": "error", "failures": 1, "message": "x" * 25_000_000}]})
     runs = spark.createDataFrame([("r1", results, "{}"), ("r2", "[1]", None), ("r3", '{"results": [', None)],
